@@ -28,29 +28,33 @@ def upsert(target: DataFrame, source: DataFrame, keys, attrs, id_col: str, batch
     (touch='changed'), or on every match (touch='always'). New keys get ids in the
     order of `id_order` (default: the key), starting above the largest existing id.
     Adds a boolean `_restamped` column: True for rows inserted or restamped.
+
+    Existing rows come from one left join of the target with the source; new keys
+    from an anti join that only needs the target's key columns. Only the new rows
+    are sorted and numbered, and no join is evaluated twice.
     """
     if touch not in (TOUCH_CHANGED, TOUCH_ALWAYS):
         raise ValueError(f"touch must be {TOUCH_CHANGED!r} or {TOUCH_ALWAYS!r}")
     keys, attrs = list(keys), list(attrs)
-    t_cols = [id_col] + keys + attrs + ([stamp_col] if stamp_col else [])
-    t = target.select(*[F.col(c).alias(f"_t_{c}") if c not in keys else F.col(c) for c in t_cols]) \
-              .withColumn("_in_t", F.lit(True))
+    t_cols = [id_col] + attrs + ([stamp_col] if stamp_col else [])
+    t = target.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in t_cols])
     s = source.select(*keys, *[F.col(a).alias(f"_s_{a}") for a in attrs]).withColumn("_in_s", F.lit(True))
-    j = t.join(s, keys, "full")
-    in_t = F.col("_in_t").isNotNull()
+    j = t.join(s, keys, "left")
     in_s = F.col("_in_s").isNotNull()
     differs = F.lit(False)
     for a in attrs:
         differs = differs | ~F.col(f"_t_{a}").eqNullSafe(F.col(f"_s_{a}"))
-    touched = in_s & (~in_t | (F.lit(touch == TOUCH_ALWAYS) | differs))
+    touched = in_s & (F.lit(touch == TOUCH_ALWAYS) | differs)
     cols = [F.col(f"_t_{id_col}").alias(id_col)] + [F.col(k) for k in keys]
     cols += [F.when(in_s, F.col(f"_s_{a}")).otherwise(F.col(f"_t_{a}")).alias(a) for a in attrs]
     if stamp_col:
         cols.append(F.when(touched, stamp(batch_ts)).otherwise(F.col(f"_t_{stamp_col}")).alias(stamp_col))
     cols.append(touched.alias("_restamped"))
-    merged = j.select(*cols, in_t.alias("_known"))
-    kept = merged.where(F.col("_known")).drop("_known")
-    fresh = merged.where(~F.col("_known")).drop("_known", id_col)
-    start = max_id(target, id_col)
-    numbered = assign_ids(fresh, id_order or keys, id_col, start)
+    kept = j.select(*cols)
+
+    fresh = source.select(*keys, *attrs).join(target.select(*keys), keys, "left_anti")
+    if stamp_col:
+        fresh = fresh.withColumn(stamp_col, stamp(batch_ts))
+    fresh = fresh.withColumn("_restamped", F.lit(True))
+    numbered = assign_ids(fresh, id_order or keys, id_col, max_id(target, id_col))
     return kept.unionByName(numbered.select(*kept.columns))

@@ -14,6 +14,7 @@ recomputes the same ids from the same committed state.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -152,6 +153,17 @@ def order_details(w: Warehouse, fact: DataFrame | None = None) -> DataFrame:
 
 
 # -- the load ----------------------------------------------------------------------
+def _concurrently(tasks: dict) -> dict:
+    """Run independent Spark jobs from separate driver threads; results by name.
+
+    The scheduler interleaves their stages, so small jobs overlap instead of
+    queueing one after another. The first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 @dataclass
 class WarehouseLoad:
     """One load of a feed snapshot into the warehouse, run step by step."""
@@ -193,28 +205,39 @@ class WarehouseLoad:
         if bad:
             raise KeyConflict(f"fact key of order {bad[0]['order_id']} arrives more than once")
 
+    def _member_table(self, spec: MemberSpec) -> str:
+        snap = upsert(self.current.dim(spec), members(self.staged, spec), spec.keys, spec.attrs,
+                      spec.id_col, self.batch_ts, self.touch)
+        return self.store.write(spec.table, snap.select(*spec.columns))
+
     def members(self) -> dict:
+        """Upsert the three dimensions; they are independent, so their jobs run concurrently."""
         if self.staged is None:
             self.stage()
+        paths = _concurrently({spec.table: (lambda spec=spec: self._member_table(spec)) for spec in MEMBERS})
         for spec in MEMBERS:
-            snap = upsert(self.current.dim(spec), members(self.staged, spec), spec.keys, spec.attrs,
-                          spec.id_col, self.batch_ts, self.touch)
-            path = self.store.write(spec.table, snap.select(*spec.columns))
-            self.written[spec.table] = path
-            self.dims[spec.table] = self.spark.read.schema(dimension_schema(spec)).parquet(path)
+            self.written[spec.table] = paths[spec.table]
+            self.dims[spec.table] = self.spark.read.schema(dimension_schema(spec)).parquet(paths[spec.table])
         return self.dims
 
     def fact(self) -> DataFrame:
+        """Upsert the fact and write the batch's rejects (two independent jobs)."""
         if not self.dims:
             self.members()
         ok = accepted(self.staged)
-        candidates = lookup_member_ids(fact_winners(ok), self.dims)
-        snap = upsert(self.current.f_order, candidates, FACT_KEY, FACT_ATTRS, "order_id",
-                      self.batch_ts, self.touch)
-        self.written[FACT] = self.store.write(FACT, snap.select(*FACT_SCHEMA.fieldNames()))
-        rejects = (null_key_rejects(self.staged)
-                   .unionByName(fact_key_conflicts(ok).withColumn("reason", F.lit("fact_key_conflict"))))
-        self.written[REJECTS] = self.store.write(REJECTS, rejects.select(*REJECT_SCHEMA.fieldNames()))
+
+        def fact_table():
+            candidates = lookup_member_ids(fact_winners(ok), self.dims)
+            snap = upsert(self.current.f_order, candidates, FACT_KEY, FACT_ATTRS, "order_id",
+                          self.batch_ts, self.touch)
+            return self.store.write(FACT, snap.select(*FACT_SCHEMA.fieldNames()))
+
+        def reject_table():
+            rejects = (null_key_rejects(self.staged)
+                       .unionByName(fact_key_conflicts(ok).withColumn("reason", F.lit("fact_key_conflict"))))
+            return self.store.write(REJECTS, rejects.select(*REJECT_SCHEMA.fieldNames()))
+
+        self.written.update(_concurrently({FACT: fact_table, REJECTS: reject_table}))
         return self.spark.read.schema(FACT_SCHEMA).parquet(self.written[FACT])
 
     def commit(self) -> Manifest:
