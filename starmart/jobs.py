@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.checks import mart_violations
 from starmart.operators.ids import assign_ids
-from starmart.plans import analytics, audits
+from starmart.plans import analytics, approximate, audits, export, identity, models
 from starmart.plans.refresh import read_log, read_mart, refresh_mart, setup_mart
 from starmart.plans.report import customer_report as build_customer_report
 from starmart.plans.report import latest_month, report_rows, to_mart_types
@@ -316,3 +316,27 @@ def warehouse_rejects(spark, sf_dir) -> DataFrame:
     s = shared_load(spark, sf_dir)
     return read_rejects(s.store, s.manifest)
 
+
+
+# -- approximate, identity, export, models -------------------------------------------
+approx_distinct_customers_per_month = _report(approximate.approx_distinct_customers_per_month)
+approx_median_completion_days = _report(approximate.approx_median_completion_days)
+approx_price_deciles = _report(approximate.approx_price_deciles)
+approx_top_craftsmen = _report(approximate.approx_top_craftsmen)
+completion_days_model = _report(models.completion_days_model)
+order_cancellation_model = _report(models.order_cancellation_model)
+
+
+def customer_identity_clusters(spark, sf_dir) -> DataFrame:
+    """Customer keys grouped transitively by folded email or folded name plus address."""
+    return identity.customer_identity_clusters(shared_load(spark, sf_dir).staged)
+
+
+def mart_export_by_month(spark, sf_dir) -> DataFrame:
+    """Publish a fully built mart by report month and read every row back."""
+    loaded = LoadedWarehouse(spark, sf_dir, "export")
+    marts = TableStore(spark, f"{loaded.root}/marts")
+    refresh_mart(loaded.warehouse, marts, FIRST_REFRESH_TS)
+    path = f"{loaded.root}/published/customer_report_datamart"
+    export.publish_by_month(read_mart(marts), path)
+    return export.read_published(spark, path)
