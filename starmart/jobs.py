@@ -340,3 +340,44 @@ def mart_export_by_month(spark, sf_dir) -> DataFrame:
     path = f"{loaded.root}/published/customer_report_datamart"
     export.publish_by_month(read_mart(marts), path)
     return export.read_published(spark, path)
+
+
+# -- streaming ---------------------------------------------------------------------
+def streaming_feed_dedup(spark, sf_dir) -> DataFrame:
+    """Stream the wide feed and emit each distinct row once; returns everything emitted."""
+    from starmart.streaming.dedup import start_dedup
+    from starmart.streaming.sources import stream_table
+    root = new_work_root(spark, "stream-dedup")
+    stream = stream_table(spark, sf_dir, "src1_wide_orders")
+    start_dedup(stream, f"{root}/distinct_rows", f"{root}/_checkpoint").awaitTermination()
+    return spark.read.schema(CONFORMED_SCHEMA).parquet(f"{root}/distinct_rows")
+
+
+def streaming_monthly_revenue(spark, sf_dir) -> DataFrame:
+    """Running order count and gross value per creation month over the streamed wide feed."""
+    from starmart.streaming.dedup import REVENUE, start_monthly_revenue
+    from starmart.streaming.sources import stream_table
+    root = new_work_root(spark, "stream-revenue")
+    store = TableStore(spark, f"{root}/results")
+    stream = stream_table(spark, sf_dir, "src1_wide_orders")
+    start_monthly_revenue(stream, store, f"{root}/_checkpoint").awaitTermination()
+    return store.read(REVENUE, spark.createDataFrame([], "report_period string, orders long, gross decimal(25,2)").schema)
+
+
+def streaming_warehouse_load(spark, sf_dir) -> DataFrame:
+    """Load the streamed order tables into the warehouse per micro-batch; fact rows by business key."""
+    from starmart.streaming.warehouse import start_warehouse_stream
+    root = new_work_root(spark, "stream-load")
+    store = TableStore(spark, f"{root}/dwh")
+    start_warehouse_stream(spark, sf_dir, store, f"{root}/_checkpoint").awaitTermination()
+    return business_fact(open_warehouse(store))
+
+
+def streaming_mart_refresh(spark, sf_dir) -> DataFrame:
+    """Keep the customer mart current while order rows stream in; returns the final mart."""
+    from starmart.streaming.warehouse import start_warehouse_stream
+    root = new_work_root(spark, "stream-mart")
+    store, marts = TableStore(spark, f"{root}/dwh"), TableStore(spark, f"{root}/marts")
+    setup_mart(marts)
+    start_warehouse_stream(spark, sf_dir, store, f"{root}/_checkpoint", marts=marts).awaitTermination()
+    return read_mart(marts)

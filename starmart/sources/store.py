@@ -103,15 +103,17 @@ class TableStore:
         """The committed version of a table, or an empty one of the given schema."""
         m = manifest or self.manifest()
         path = m.tables.get(name)
-        if path is None:
+        if not path:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        paths = path if isinstance(path, list) else [path]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def unfinished(self) -> dict[str, list[str]]:
         """Folders written by runs that never committed, per table."""
         named = set()
         for m in self.history():
-            named.update(m.tables.values())
+            for v in m.tables.values():
+                named.update(v if isinstance(v, list) else [v])
         out = {}
         for table in _list(self.spark, self.root):
             if table.startswith("_"):
@@ -132,6 +134,12 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def appended(self, name: str, path: str, manifest: Manifest | None = None) -> list:
+        """The parts of an append-only table after adding the part at `path`."""
+        m = manifest or self.manifest()
+        old = m.tables.get(name) or []
+        return (old if isinstance(old, list) else [old]) + [path]
+
     def commit(self, tables: dict[str, str], meta: dict | None = None, base: Manifest | None = None) -> Manifest:
         """Make the given table versions current, all at once.
 
