@@ -116,7 +116,9 @@ def fact_candidates(spark, sf_dir) -> DataFrame:
     """One candidate per fact key with member ids: what the fact upsert receives."""
     s = shared_load(spark, sf_dir)
     dims = {spec.table: s.warehouse.dim(spec) for spec in MEMBERS}
-    return lookup_member_ids(fact_winners(accepted(s.staged)), dims)
+    rows = lookup_member_ids(fact_winners(accepted(s.staged)), dims)
+    return rows.select("craftsman_id", "product_id", "customer_id", *FACT_BUSINESS_KEY[:-1],
+                       "order_created_date", "order_completion_date", "order_status")
 
 
 def warehouse_reload_idempotent(spark, sf_dir) -> DataFrame:

@@ -14,6 +14,8 @@ from starmart.plans.reference_sql import available, reference_sql
 def _norm(v):
     if isinstance(v, float):
         return round(v, 9)
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, decimal.Decimal):
         return v.normalize()
     return v
