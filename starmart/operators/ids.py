@@ -21,8 +21,13 @@ _PID = "_sm_pid"
 _POS = "_sm_pos"
 
 
-def assign_ids(df: DataFrame, order_by, id_col: str, start: int = 0) -> DataFrame:
-    """Add `id_col` = start + 1, 2, 3... in the order of `order_by` (which must be unique)."""
+def assign_ids(df: DataFrame, order_by, id_col: str, start: int = 0,
+               above: DataFrame | None = None) -> DataFrame:
+    """Add `id_col` = start + 1, 2, 3... in the order of `order_by` (which must be unique).
+
+    With `above`, a table holding `id_col`, numbering starts after its largest id
+    instead; that maximum is read in the same job as the partition counts.
+    """
     spark = df.sparkSession
     checkpoint_root(spark)
     order_by = list(order_by)
@@ -33,11 +38,16 @@ def assign_ids(df: DataFrame, order_by, id_col: str, start: int = 0) -> DataFram
                  .checkpoint(eager=True))
     # monotonically_increasing_id puts the partition index in the upper 31 bits and
     # the row's place within the partition in the lower 33.
-    counts = ordered.groupBy(_PID).count().collect()
-    offsets, running = [], start
-    for row in sorted(counts, key=lambda r: r[_PID]):
+    counts = ordered.groupBy(_PID).agg(F.count(F.lit(1)).alias("n"))
+    if above is not None:
+        top = above.agg(F.lit(-1).alias(_PID), F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("n"))
+        counts = counts.unionByName(top)
+    rows = counts.collect()
+    running = start + sum(r["n"] for r in rows if r[_PID] == -1)
+    offsets = []
+    for row in sorted((r for r in rows if r[_PID] != -1), key=lambda r: r[_PID]):
         offsets.append((row[_PID], running))
-        running += row["count"]
+        running += row["n"]
     if not offsets:
         return ordered.drop(_PID, _POS).withColumn(id_col, F.lit(None).cast("bigint"))
     offset_df = spark.createDataFrame(offsets, f"{_PID} int, _sm_offset long")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import stamp
-from starmart.operators.ids import assign_ids, max_id
+from starmart.operators.ids import assign_ids
 
 TOUCH_CHANGED = "changed"
 TOUCH_ALWAYS = "always"
@@ -56,5 +56,5 @@ def upsert(target: DataFrame, source: DataFrame, keys, attrs, id_col: str, batch
     if stamp_col:
         fresh = fresh.withColumn(stamp_col, stamp(batch_ts))
     fresh = fresh.withColumn("_restamped", F.lit(True))
-    numbered = assign_ids(fresh, id_order or keys, id_col, max_id(target, id_col))
+    numbered = assign_ids(fresh, id_order or keys, id_col, above=target)
     return kept.unionByName(numbered.select(*kept.columns))

@@ -25,6 +25,7 @@ from starmart.operators.upsert import upsert
 from starmart.plans.report import REPORT_ID_ORDER, latest_month, report_rows, to_mart_types
 from starmart.plans.warehouse import Warehouse, order_details
 from starmart.schemas import LOAD_LOG_SCHEMA, MART_COLS, MART_SCHEMA, MEMBERS
+from starmart.session import checkpoint_root
 from starmart.sources.store import TableStore
 
 MART = "customer_report_datamart"
@@ -70,20 +71,26 @@ def mark_value(log: DataFrame) -> str:
     return read_mark(log).select(F.date_format("mark", STAMP_FORMAT)).first()[0]
 
 
-def changed_fact(w: Warehouse, mark) -> DataFrame:
+def changed_fact(w: Warehouse, mark, keep_stamps: bool = False) -> DataFrame:
     """Fact rows whose own stamp, or a member's stamp, is strictly later than `mark`.
 
-    Adds each member's stamp as `<kind>_load_dttm` where that member changed.
+    Each dimension is filtered on its own stamp (pushed to the scan), and only the
+    members that moved are joined back to the fact. With `keep_stamps` the moved
+    members' stamps stay on the rows as `<kind>_moved_dttm` (null if not moved).
     """
     m = stamp(mark)
     f = w.f_order
     cond = F.col("load_dttm") > m
+    moved_cols = []
     for spec in MEMBERS:
+        name = f"{spec.kind}_moved_dttm"
         moved = (w.dim(spec).where(F.col("load_dttm") > m)
-                 .select(spec.id_col, F.col("load_dttm").alias(f"_{spec.kind}_moved")))
+                 .select(spec.id_col, F.col("load_dttm").alias(name)))
         f = f.join(moved, spec.id_col, "left")
-        cond = cond | F.col(f"_{spec.kind}_moved").isNotNull()
-    return f.where(cond).drop(*[f"_{s.kind}_moved" for s in MEMBERS])
+        cond = cond | F.col(name).isNotNull()
+        moved_cols.append(name)
+    out = f.where(cond)
+    return out if keep_stamps else out.drop(*moved_cols)
 
 
 def changed_orders(w: Warehouse, mark) -> DataFrame:
@@ -99,16 +106,22 @@ def changed_customers(changed: DataFrame, mart: DataFrame) -> DataFrame:
         "customer_id", F.coalesce(F.col("known"), F.lit(False)).alias("known"))
 
 
-def new_mark(details: DataFrame, batch_ts, precision: str) -> DataFrame:
-    """One-row frame with the log value for a refresh over `details` (changed rows).
+def new_mark(w: Warehouse, delta: DataFrame, batch_ts, precision: str) -> DataFrame:
+    """One-row frame with the log value for a refresh over `delta` (changed fact rows
+    with moved-member stamps, see `changed_fact`).
 
-    timestamp: the greatest fact or member stamp among the rows (null if none).
-    date: the greatest member stamp, or the batch time if no rows, cut to midnight.
+    timestamp: the greatest fact or member stamp among the changed rows (null if
+    none). Stamps of members that did not move are not later than the mark, so the
+    greatest one is always a fact stamp or a moved member's: no star join needed.
+    date: the greatest member stamp of the changed rows, or the batch time if there
+    are none, cut to midnight.
     """
-    member_stamps = [F.col(f"{s.kind}_load_dttm") for s in MEMBERS]
     if precision == PRECISION_TIMESTAMP:
-        return details.agg(F.max(F.greatest(F.col("order_load_dttm"), *member_stamps)).alias("mark"))
+        moved = [F.col(f"{s.kind}_moved_dttm") for s in MEMBERS]
+        return delta.agg(F.max(F.greatest(F.col("load_dttm"), *moved)).alias("mark"))
     if precision == PRECISION_DATE:
+        details = order_details(w, delta)
+        member_stamps = [F.col(f"{s.kind}_load_dttm") for s in MEMBERS]
         v = F.coalesce(F.max(F.greatest(*member_stamps)), stamp(batch_ts))
         return details.agg(F.date_trunc("day", v).alias("mark"))
     raise ValueError("precision must be 'timestamp' or 'date'")
@@ -129,25 +142,30 @@ class RefreshPlan:
 
 def plan_refresh(w: Warehouse, mart_store: TableStore, batch_ts, grain: str = GRAIN_MONTH,
                  precision: str = PRECISION_TIMESTAMP, top: str = TOP_HISTORY) -> RefreshPlan:
-    """Read the mark and describe the changed rows and the customers to recompute."""
+    """Read the mark, find the changed customers and describe their report rows.
+
+    The changed-customer list (one id per customer) is checkpointed, so the
+    recomputation and the count read it instead of re-running change detection.
+    """
     if grain not in (GRAIN_MONTH, GRAIN_CUSTOMER):
         raise ValueError("grain must be 'month' or 'customer'")
     if top not in (TOP_HISTORY, TOP_DELTA):
         raise ValueError("top must be 'history' or 'delta'")
+    checkpoint_root(mart_store.spark)
     mark = mark_value(read_log(mart_store))
-    delta_fact = changed_fact(w, mark)
-    details = order_details(w, delta_fact)
-    customers = changed_customers(delta_fact, read_mart(mart_store))
+    delta = changed_fact(w, mark, keep_stamps=True)
+    customers = changed_customers(delta, read_mart(mart_store)).checkpoint(eager=True)
     history = w.f_order.join(customers.select("customer_id"), "customer_id", "left_semi")
-    top_fact = delta_fact if top == TOP_DELTA else None
+    top_fact = delta.select(*w.f_order.columns) if top == TOP_DELTA else None
     rows = report_rows(w, history, top_fact)
     keys = ["customer_id", "report_period"]
     if grain == GRAIN_CUSTOMER:
         rows = latest_month(rows)
         keys = ["customer_id"]
     rows = rows.select(*[c for c in MART_COLS if c != "id"])
+    details = order_details(w, delta.select(*w.f_order.columns))
     return RefreshPlan(mark, batch_ts, details, customers, rows, keys,
-                       new_mark(details, batch_ts, precision))
+                       new_mark(w, delta, batch_ts, precision))
 
 
 def next_mart(plan: RefreshPlan, mart_store: TableStore) -> DataFrame:
@@ -174,6 +192,8 @@ def write_mart(plan: RefreshPlan, mart_store: TableStore) -> int:
     n = plan.customers.count()
     if n == 0:
         return 0
+    # The recomputed rows are materialised once and read by the check and the upsert.
+    plan.rows = plan.rows.checkpoint(eager=True)
     bad = mart_violations(plan.rows).limit(20).collect()
     if bad:
         raise MartConstraintError([tuple(r) for r in bad])
