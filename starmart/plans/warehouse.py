@@ -178,6 +178,7 @@ class WarehouseLoad:
     written: dict = field(default_factory=dict)
     dims: dict = field(default_factory=dict)
     staged: DataFrame = None
+    winners: DataFrame = None
 
     def __post_init__(self):
         if self.on_conflict not in (RESOLVE, ERROR):
@@ -210,34 +211,42 @@ class WarehouseLoad:
                       spec.id_col, self.batch_ts, self.touch)
         return self.store.write(spec.table, snap.select(*spec.columns))
 
+    def _reject_table(self) -> str:
+        ok = accepted(self.staged)
+        rejects = (null_key_rejects(self.staged)
+                   .unionByName(fact_key_conflicts(ok).withColumn("reason", F.lit("fact_key_conflict"))))
+        return self.store.write(REJECTS, rejects.select(*REJECT_SCHEMA.fieldNames()))
+
+    def _fact_winners(self) -> DataFrame:
+        return fact_winners(accepted(self.staged)).checkpoint(eager=True)
+
     def members(self) -> dict:
-        """Upsert the three dimensions; they are independent, so their jobs run concurrently."""
+        """Upsert the three dimensions.
+
+        They are independent of each other, and so are the batch's rejects and the
+        choice of one row per fact key, so all five run as concurrent Spark jobs.
+        """
         if self.staged is None:
             self.stage()
-        paths = _concurrently({spec.table: (lambda spec=spec: self._member_table(spec)) for spec in MEMBERS})
+        tasks = {spec.table: (lambda spec=spec: self._member_table(spec)) for spec in MEMBERS}
+        tasks[REJECTS] = self._reject_table
+        tasks["_winners"] = self._fact_winners
+        done = _concurrently(tasks)
+        self.winners = done.pop("_winners")
+        self.written[REJECTS] = done.pop(REJECTS)
         for spec in MEMBERS:
-            self.written[spec.table] = paths[spec.table]
-            self.dims[spec.table] = self.spark.read.schema(dimension_schema(spec)).parquet(paths[spec.table])
+            self.written[spec.table] = done[spec.table]
+            self.dims[spec.table] = self.spark.read.schema(dimension_schema(spec)).parquet(done[spec.table])
         return self.dims
 
     def fact(self) -> DataFrame:
-        """Upsert the fact and write the batch's rejects (two independent jobs)."""
+        """Look up member ids for the winning rows and upsert the fact."""
         if not self.dims:
             self.members()
-        ok = accepted(self.staged)
-
-        def fact_table():
-            candidates = lookup_member_ids(fact_winners(ok), self.dims)
-            snap = upsert(self.current.f_order, candidates, FACT_KEY, FACT_ATTRS, "order_id",
-                          self.batch_ts, self.touch)
-            return self.store.write(FACT, snap.select(*FACT_SCHEMA.fieldNames()))
-
-        def reject_table():
-            rejects = (null_key_rejects(self.staged)
-                       .unionByName(fact_key_conflicts(ok).withColumn("reason", F.lit("fact_key_conflict"))))
-            return self.store.write(REJECTS, rejects.select(*REJECT_SCHEMA.fieldNames()))
-
-        self.written.update(_concurrently({FACT: fact_table, REJECTS: reject_table}))
+        candidates = lookup_member_ids(self.winners, self.dims)
+        snap = upsert(self.current.f_order, candidates, FACT_KEY, FACT_ATTRS, "order_id",
+                      self.batch_ts, self.touch)
+        self.written[FACT] = self.store.write(FACT, snap.select(*FACT_SCHEMA.fieldNames()))
         return self.spark.read.schema(FACT_SCHEMA).parquet(self.written[FACT])
 
     def commit(self) -> Manifest:
