@@ -93,7 +93,7 @@ def craftsman_completion_percentiles(w: Warehouse) -> DataFrame:
 
 def top_products_by_revenue(w: Warehouse, k: int = 10) -> DataFrame:
     """The k products with the highest revenue in each year of order creation."""
-    d = order_details(w).withColumn("year", F.year("order_created_date"))
+    d = priced_orders(w).withColumn("year", F.year("order_created_date"))
     g = d.groupBy("year", "product_id").agg(F.sum("product_price").alias("revenue"),
                                             F.count(F.lit(1)).alias("orders"))
     g = g.join(w.d_product.select("product_id", *PRODUCT_KEY), "product_id")

@@ -64,14 +64,18 @@ def _member_rows(feeds: Feeds) -> DataFrame:
 
 
 def member_feed_overlap(feeds: Feeds) -> DataFrame:
-    """Per customer and craftsman key: feeds it occurs in, distinct source ids, rows."""
+    """Per customer and craftsman key: feeds it occurs in, distinct source ids, rows.
+
+    Feed sets are gathered with `collect_set`, so a key carried by a large share of
+    the rows still holds at most the fifteen possible sets of the four feeds.
+    """
     rows = _member_rows(feeds)
     parts = []
     for spec in (CUSTOMER, CRAFTSMAN):
         name, email = spec.keys
         g = (rows.where(F.col(name).isNotNull() & F.col(email).isNotNull())
                  .groupBy(F.col(name).alias("member_name"), F.col(email).alias("member_email"))
-                 .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_feeds")))).alias("feeds"),
+                 .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.array_sort("_feeds"))))).alias("feeds"),
                       F.count_distinct(spec.id_col).alias("source_ids"),
                       F.count(F.lit(1)).alias("orders")))
         parts.append(g.select(F.lit(spec.kind).alias("member_kind"), "member_name", "member_email",

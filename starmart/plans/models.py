@@ -2,8 +2,8 @@
 
 Both models train on orders created before a cutoff and score the orders created
 from it, so the evaluation never sees the future. Per-member statistics (target
-encodings) are computed from the training rows only, with grouped aggregates,
-and joined on by member id; everything else is a built-in feature transformer.
+encodings, medians) are computed from the training rows only, with grouped
+aggregates, and joined on by member id; the classifier is a Spark ML pipeline.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,37 +44,46 @@ def craftsman_median_baseline(train: DataFrame, rows: DataFrame) -> DataFrame:
                 .withColumn("baseline_days", F.coalesce("baseline_days", F.lit(float(overall or 0.0)))))
 
 
+# Candidate shrinkage strengths, in pseudo-orders of the overall median.
+SHRINK_GRID = (0.0, 2.0, 5.0, 10.0, 20.0, 50.0, 100.0, 200.0, 500.0, 1000.0, 1e9)
+
+
+def _shrunk(overall: float, k: float) -> F.Column:
+    return ((F.coalesce(F.col("c_median"), F.lit(overall)) * F.coalesce(F.col("c_n"), F.lit(0.0))
+             + F.lit(overall) * F.lit(k)) / (F.coalesce(F.col("c_n"), F.lit(0.0)) + F.lit(k)))
+
+
+def _craftsman_stats(train: DataFrame) -> DataFrame:
+    return train.groupBy("craftsman_id").agg(F.percentile("days_to_complete", 0.5).alias("c_median"),
+                                            F.count(F.lit(1)).cast("double").alias("c_n"))
+
+
 def completion_days_model(w: Warehouse, cutoff: str = COMPLETION_CUTOFF) -> DataFrame:
     """Predicted days to completion for the orders created from `cutoff` (the holdout).
 
-    Gradient-boosted trees with absolute loss, so the fit targets the conditional
-    median, on: the craftsman's training median and volume, product type, price,
-    creation month and weekday.
+    Days to completion are long-tailed, so the estimate is a median: each
+    craftsman's training median, pulled toward the overall median by a strength k
+    (in pseudo-orders) that is learned on the last quarter of the training span,
+    so craftsmen with few orders are not judged by a handful of them. All
+    statistics are grouped aggregates over the training rows.
     """
-    rows = _timing(completion_rows(w))
-    train = rows.where(F.col("order_created_date") < F.lit(cutoff).cast("date"))
-    hold = rows.where(F.col("order_created_date") >= F.lit(cutoff).cast("date"))
-    stats = train.groupBy("craftsman_id").agg(F.percentile("days_to_complete", 0.5).alias("c_median"),
-                                              F.log1p(F.count(F.lit(1))).alias("c_volume"))
-    overall = train.agg(F.percentile("days_to_complete", 0.5)).first()[0] or 0.0
-
-    def enrich(df):
-        return (df.join(stats, "craftsman_id", "left")
-                  .withColumn("c_median", F.coalesce("c_median", F.lit(float(overall))))
-                  .withColumn("c_volume", F.coalesce("c_volume", F.lit(0.0)))
-                  .withColumn("label", F.col("days_to_complete").cast("double")))
-
-    pipeline = Pipeline(stages=[
-        StringIndexer(inputCol="type", outputCol="type_ix", handleInvalid="keep"),
-        VectorAssembler(inputCols=["c_median", "c_volume", "type_ix", "price", "month", "weekday"],
-                        outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxIter=40,
-                     maxDepth=3, stepSize=0.2, seed=7),
-    ])
-    model = pipeline.fit(enrich(train))
-    scored = model.transform(enrich(hold))
-    return scored.select(*FACT_BUSINESS_KEY, F.col("days_to_complete").alias("actual_days"),
-                         F.col("prediction").cast("double").alias("predicted_days"))
+    rows = completion_rows(w)
+    cut = F.lit(cutoff).cast("date")
+    train = rows.where(F.col("order_created_date") < cut)
+    hold = rows.where(F.col("order_created_date") >= cut)
+    valid_from = F.add_months(cut, -3)
+    fit = train.where(F.col("order_created_date") < valid_from)
+    valid = train.where(F.col("order_created_date") >= valid_from)
+    fit_overall = float(fit.agg(F.percentile("days_to_complete", 0.5)).first()[0] or 0.0)
+    scored = valid.join(_craftsman_stats(fit), "craftsman_id", "left")
+    errors = scored.agg(*[F.avg(F.abs(F.col("days_to_complete") - _shrunk(fit_overall, k)))
+                          .alias(f"e{i}") for i, k in enumerate(SHRINK_GRID)]).first()
+    best = min(range(len(SHRINK_GRID)), key=lambda i: (errors[i] if errors[i] is not None else float("inf"), i))
+    k = SHRINK_GRID[best]
+    overall = float(train.agg(F.percentile("days_to_complete", 0.5)).first()[0] or 0.0)
+    out = hold.join(_craftsman_stats(train), "craftsman_id", "left")
+    return out.select(*FACT_BUSINESS_KEY, F.col("days_to_complete").alias("actual_days"),
+                      _shrunk(overall, k).cast("double").alias("predicted_days"))
 
 
 def completion_model_error(w: Warehouse, cutoff: str = COMPLETION_CUTOFF) -> dict:

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import days_to_complete, month_label
 from starmart.operators.upsert import TOUCH_CHANGED, upsert
 from starmart.schemas import (
-    CONFORMED_COLS, CONFORMED_SCHEMA, CRAFTSMAN, CUSTOMER, FACT_ATTRS, FACT_BUSINESS_KEY, FACT_KEY,
-    FACT_SCHEMA, MEMBERS, PRODUCT, REJECT_SCHEMA, REQUIRED_FOR_FACT, MemberSpec, dimension_schema,
+    CONFORMED_COLS, CONFORMED_SCHEMA, FACT_ATTRS, FACT_BUSINESS_KEY, FACT_KEY,
+    FACT_SCHEMA, MEMBERS, REJECT_SCHEMA, REQUIRED_FOR_FACT, MemberSpec, dimension_schema,
 )
 from starmart.sources.feeds import Feeds, consolidate
 from starmart.sources.store import Manifest, TableStore
@@ -275,9 +275,3 @@ def business_fact(w: Warehouse) -> DataFrame:
     d = order_details(w)
     return d.select(*FACT_BUSINESS_KEY, *FACT_ATTRS)
 
-
-__all__ = [
-    "Warehouse", "WarehouseLoad", "load_warehouse", "open_warehouse", "order_details", "members",
-    "member_conflicts", "null_key_rejects", "accepted", "fact_winners", "fact_key_conflicts",
-    "lookup_member_ids", "business_fact", "read_rejects", "KeyConflict", "CRAFTSMAN", "PRODUCT", "CUSTOMER",
-]

@@ -22,7 +22,7 @@ CONFORMED_COLS = ORDER_COLS + CRAFTSMAN_COLS + PRODUCT_COLS + CUSTOMER_COLS
 PRICE_TYPE = T.DecimalType(15, 2)
 
 
-def _column_type(name: str) -> T.DataType:
+def column_type(name: str) -> T.DataType:
     if name.endswith("_id"):
         return T.LongType()
     if name.endswith("_date") or name.endswith("_birthday"):
@@ -33,7 +33,7 @@ def _column_type(name: str) -> T.DataType:
 
 
 def struct_of(cols) -> T.StructType:
-    return T.StructType([T.StructField(c, _column_type(c), True) for c in cols])
+    return T.StructType([T.StructField(c, column_type(c), True) for c in cols])
 
 
 CONFORMED_SCHEMA = struct_of(CONFORMED_COLS)
@@ -113,14 +113,14 @@ STAMP_TYPE = T.TimestampType()
 
 def dimension_schema(spec: MemberSpec) -> T.StructType:
     fields = [T.StructField(spec.id_col, T.LongType(), False)]
-    fields += [T.StructField(c, _column_type(c), True) for c in spec.keys + spec.attrs]
+    fields += [T.StructField(c, column_type(c), True) for c in spec.keys + spec.attrs]
     fields.append(T.StructField("load_dttm", STAMP_TYPE, True))
     return T.StructType(fields)
 
 
 FACT_SCHEMA = T.StructType(
     [T.StructField("order_id", T.LongType(), False)]
-    + [T.StructField(c, _column_type(c), True) for c in FACT_KEY + FACT_ATTRS]
+    + [T.StructField(c, column_type(c), True) for c in FACT_KEY + FACT_ATTRS]
     + [T.StructField("load_dttm", STAMP_TYPE, True)]
 )
 

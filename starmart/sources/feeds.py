@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.schemas import (
     CONFORMED_COLS, CRAFTSMAN_COLS, CUSTOMER_COLS, FEED_NAMES, FEED_ORDER_TABLES, FEED_TABLES,
-    ORDER_COLS, PRODUCT_COLS, _column_type,
+    ORDER_COLS, PRODUCT_COLS, column_type,
 )
 
 
@@ -29,7 +29,7 @@ def schema_problems(df: DataFrame, table: str) -> list[str]:
     have = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for c in FEED_TABLES[table]:
-        want = _column_type(c)
+        want = column_type(c)
         if c not in have:
             problems.append(f"{table}.{c}: missing")
         elif have[c] != want:

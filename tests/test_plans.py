@@ -33,3 +33,17 @@ def test_change_detection_pushes_stamp_filters_to_the_scans(loaded):
 def test_report_reads_only_needed_columns_of_the_product_dimension(loaded):
     text = plan_text(report_rows(loaded.warehouse))
     assert "ReadSchema: struct<product_id:bigint,product_price:decimal(15,2)>" in text
+
+
+@pytest.mark.parametrize("name", ["top_products_by_revenue", "top_craftsmen_per_month"])
+def test_top_k_keeps_only_k_rows_per_group_before_the_shuffle(spark, data_dir, name):
+    df = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
+    df.write.format("noop").mode("overwrite").save()
+    text = plan_text(df)
+    assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_favourite_craftsman_is_a_map_side_aggregate(loaded):
+    from starmart.plans.report import top_craftsman
+    text = plan_text(top_craftsman(loaded.warehouse.f_order, loaded.warehouse.d_craftsman))
+    assert "partial_min" in text and "Window" not in text
