@@ -184,6 +184,8 @@ class WarehouseLoad:
         if self.on_conflict not in (RESOLVE, ERROR):
             raise ValueError("on_conflict must be 'resolve' or 'error'")
         self.base = self.store.manifest()
+        # Folders of a run that stopped before its commit: never read, never reused.
+        self.abandoned = self.store.unfinished()
         last = self.base.meta.get("batch_ts")
         if last is not None and str(self.batch_ts) < last:
             raise ValueError(f"batch {self.batch_ts} is older than the last load {last}")
@@ -252,7 +254,8 @@ class WarehouseLoad:
     def commit(self) -> Manifest:
         if FACT not in self.written:
             self.fact()
-        meta = {"batch_ts": str(self.batch_ts), "touch": self.touch}
+        meta = {"batch_ts": str(self.batch_ts), "touch": self.touch,
+                "abandoned_folders": sum(len(v) for v in self.abandoned.values())}
         return self.store.commit(self.written, meta, base=self.base)
 
 
