@@ -105,23 +105,35 @@ def accepted(staged: DataFrame) -> DataFrame:
     return staged.where(all_present(REQUIRED_FOR_FACT))
 
 
-def fact_winners(rows: DataFrame, key=FACT_BUSINESS_KEY) -> DataFrame:
-    """One row per fact key: the latest completion date (nulls last), then the
-    greatest status (null lowest). Aggregated map-side, so hot keys shrink early."""
-    best = rows.groupBy(*key).agg(F.max(F.struct(*FACT_ATTRS)).alias("_w"))
-    return best.select(*key, *[F.col(f"_w.{a}").alias(a) for a in FACT_ATTRS])
+def fact_groups(rows: DataFrame, key=FACT_BUSINESS_KEY) -> DataFrame:
+    """Per fact key: the best (completion date, status) pair and the number of rows.
 
+    The best pair has the latest completion date (nulls last), then the greatest
+    status (null lowest). `max` over a struct aggregates map-side, so hot keys
+    shrink before the shuffle. Both the fact winners and the conflict report are
+    read from this one aggregate.
+    """
+    return rows.groupBy(*key).agg(F.max(F.struct(*FACT_ATTRS)).alias("_best"),
+                                  F.count(F.lit(1)).alias("_n"))
+
+
+def fact_winners(rows: DataFrame, key=FACT_BUSINESS_KEY, groups: DataFrame | None = None) -> DataFrame:
+    """One row per fact key with its winning completion date and status."""
+    g = groups if groups is not None else fact_groups(rows, key)
+    return g.select(*key, *[F.col(f"_best.{a}").alias(a) for a in FACT_ATTRS])
 
-def fact_key_conflicts(rows: DataFrame) -> DataFrame:
+
+def fact_key_conflicts(rows: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Accepted rows sharing a fact key with a better row: the losers, 19 columns.
 
     Rank: completion date descending nulls last, status descending null last, then
-    the 19 columns ascending nulls first. Computed with two map-side aggregates and
-    joins on the key instead of a window, so a hot key is never one sorted group.
+    the 19 columns ascending nulls first. Only keys with more than one row are
+    joined back, and the tie-break among rows with the best pair is a map-side
+    `min` over the 19 columns, so a hot key is never one sorted group.
     """
     key = list(FACT_BUSINESS_KEY)
-    best = rows.groupBy(*key).agg(F.max(F.struct(*FACT_ATTRS)).alias("_best"), F.count(F.lit(1)).alias("_n"))
-    contested = best.where(F.col("_n") > 1).drop("_n")
+    g = groups if groups is not None else fact_groups(rows)
+    contested = g.where(F.col("_n") > 1).drop("_n")
     candidates = rows.join(contested, key)
     pair = F.struct(*FACT_ATTRS)
     top = (candidates.where(pair.eqNullSafe(F.col("_best")))
@@ -209,18 +221,20 @@ class WarehouseLoad:
             raise KeyConflict(f"fact key of order {bad[0]['order_id']} arrives more than once")
 
     def _member_table(self, spec: MemberSpec) -> str:
-        snap = upsert(self.current.dim(spec), members(self.staged, spec), spec.keys, spec.attrs,
+        # One row per key, materialised once: the upsert reads it for matches and new keys.
+        incoming = members(self.staged, spec).checkpoint(eager=True)
+        snap = upsert(self.current.dim(spec), incoming, spec.keys, spec.attrs,
                       spec.id_col, self.batch_ts, self.touch)
         return self.store.write(spec.table, snap.select(*spec.columns))
 
-    def _reject_table(self) -> str:
+    def _fact_side(self) -> tuple:
+        """Group the accepted rows by fact key once; derive winners and rejects from it."""
         ok = accepted(self.staged)
+        groups = fact_groups(ok).checkpoint(eager=True)
         rejects = (null_key_rejects(self.staged)
-                   .unionByName(fact_key_conflicts(ok).withColumn("reason", F.lit("fact_key_conflict"))))
-        return self.store.write(REJECTS, rejects.select(*REJECT_SCHEMA.fieldNames()))
-
-    def _fact_winners(self) -> DataFrame:
-        return fact_winners(accepted(self.staged)).checkpoint(eager=True)
+                   .unionByName(fact_key_conflicts(ok, groups).withColumn("reason", F.lit("fact_key_conflict"))))
+        path = self.store.write(REJECTS, rejects.select(*REJECT_SCHEMA.fieldNames()))
+        return fact_winners(ok, groups=groups), path
 
     def members(self) -> dict:
         """Upsert the three dimensions.
@@ -231,11 +245,9 @@ class WarehouseLoad:
         if self.staged is None:
             self.stage()
         tasks = {spec.table: (lambda spec=spec: self._member_table(spec)) for spec in MEMBERS}
-        tasks[REJECTS] = self._reject_table
-        tasks["_winners"] = self._fact_winners
+        tasks[FACT] = self._fact_side
         done = _concurrently(tasks)
-        self.winners = done.pop("_winners")
-        self.written[REJECTS] = done.pop(REJECTS)
+        self.winners, self.written[REJECTS] = done.pop(FACT)
         for spec in MEMBERS:
             self.written[spec.table] = done[spec.table]
             self.dims[spec.table] = self.spark.read.schema(dimension_schema(spec)).parquet(done[spec.table])
