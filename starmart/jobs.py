@@ -25,7 +25,7 @@ from starmart.plans.warehouse import (
     fact_winners, load_warehouse, lookup_member_ids, null_key_rejects as find_null_key_rejects,
     open_warehouse, order_details as build_order_details, read_rejects,
 )
-from starmart.schemas import CONFORMED_SCHEMA, FACT_BUSINESS_KEY, MART_COLS, MEMBERS
+from starmart.schemas import CONFORMED_SCHEMA, FACT_BUSINESS_KEY, FEED_TABLES, MART_COLS, MEMBERS
 from starmart.session import new_work_root
 from starmart.sources import feeds as feed_ops
 from starmart.sources.feeds import read_feeds
@@ -52,9 +52,24 @@ _shared: dict = {}
 _lock = threading.Lock()
 
 
+def _fingerprint(spark: SparkSession, sf_dir: str) -> tuple:
+    """Paths, sizes and modification times of the feed files: a changed feed is a new load."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for table in sorted(FEED_TABLES):
+        p = jvm.org.apache.hadoop.fs.Path(f"{sf_dir.rstrip('/')}/{table}.parquet")
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            s = fs.getContentSummary(p)
+            out.append((table, s.getLength(), s.getFileCount(), fs.getFileStatus(p).getModificationTime()))
+    return tuple(out)
+
+
 def shared_load(spark: SparkSession, sf_dir: str) -> LoadedWarehouse:
-    """The session's committed first load of `sf_dir`, built on first use."""
-    key = (spark.sparkContext.applicationId, sf_dir.rstrip("/"))
+    """The session's committed first load of `sf_dir`, built on first use and
+    rebuilt when a feed file changes."""
+    key = (spark.sparkContext.applicationId, sf_dir.rstrip("/"), _fingerprint(spark, sf_dir))
     with _lock:
         if key not in _shared:
             _shared[key] = LoadedWarehouse(spark, sf_dir, "shared")
