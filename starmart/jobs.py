@@ -13,6 +13,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.operators.checks import mart_violations
 from starmart.operators.ids import assign_ids
@@ -30,6 +31,13 @@ from starmart.session import new_work_root
 from starmart.sources import feeds as feed_ops
 from starmart.sources.feeds import read_feeds
 from starmart.sources.store import TableStore
+from starmart.streaming.dedup import REVENUE, start_dedup, start_monthly_revenue
+from starmart.streaming.sources import stream_table
+from starmart.streaming.warehouse import start_warehouse_stream
+
+REVENUE_SCHEMA = T.StructType([T.StructField("report_period", T.StringType()),
+                               T.StructField("orders", T.LongType()),
+                               T.StructField("gross", T.DecimalType(25, 2))])
 
 # Stamps of the one-off full load and of the refresh that follows it.
 FIRST_LOAD_TS = "2025-01-01 00:00:00"
@@ -362,8 +370,6 @@ def mart_export_by_month(spark, sf_dir) -> DataFrame:
 # -- streaming ---------------------------------------------------------------------
 def streaming_feed_dedup(spark, sf_dir) -> DataFrame:
     """Stream the wide feed and emit each distinct row once; returns everything emitted."""
-    from starmart.streaming.dedup import start_dedup
-    from starmart.streaming.sources import stream_table
     root = new_work_root(spark, "stream-dedup")
     stream = stream_table(spark, sf_dir, "src1_wide_orders")
     start_dedup(stream, f"{root}/distinct_rows", f"{root}/_checkpoint").awaitTermination()
@@ -372,18 +378,15 @@ def streaming_feed_dedup(spark, sf_dir) -> DataFrame:
 
 def streaming_monthly_revenue(spark, sf_dir) -> DataFrame:
     """Running order count and gross value per creation month over the streamed wide feed."""
-    from starmart.streaming.dedup import REVENUE, start_monthly_revenue
-    from starmart.streaming.sources import stream_table
     root = new_work_root(spark, "stream-revenue")
     store = TableStore(spark, f"{root}/results")
     stream = stream_table(spark, sf_dir, "src1_wide_orders")
     start_monthly_revenue(stream, store, f"{root}/_checkpoint").awaitTermination()
-    return store.read(REVENUE, spark.createDataFrame([], "report_period string, orders long, gross decimal(25,2)").schema)
+    return store.read(REVENUE, REVENUE_SCHEMA)
 
 
 def streaming_warehouse_load(spark, sf_dir) -> DataFrame:
     """Load the streamed order tables into the warehouse per micro-batch; fact rows by business key."""
-    from starmart.streaming.warehouse import start_warehouse_stream
     root = new_work_root(spark, "stream-load")
     store = TableStore(spark, f"{root}/dwh")
     start_warehouse_stream(spark, sf_dir, store, f"{root}/_checkpoint").awaitTermination()
@@ -392,7 +395,6 @@ def streaming_warehouse_load(spark, sf_dir) -> DataFrame:
 
 def streaming_mart_refresh(spark, sf_dir) -> DataFrame:
     """Keep the customer mart current while order rows stream in; returns the final mart."""
-    from starmart.streaming.warehouse import start_warehouse_stream
     root = new_work_root(spark, "stream-mart")
     store, marts = TableStore(spark, f"{root}/dwh"), TableStore(spark, f"{root}/marts")
     setup_mart(marts)
