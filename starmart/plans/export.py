@@ -13,19 +13,22 @@ from pyspark.sql import functions as F
 
 from starmart.schemas import MART_COLS, MART_SCHEMA
 
-# Files per month: rows of one month are spread over this many writer tasks.
+# Default number of writer tasks (and files) per month.
 FILES_PER_MONTH = 8
 
 
-def publish_by_month(mart: DataFrame, path: str, months: DataFrame | None = None) -> None:
+def publish_by_month(mart: DataFrame, path: str, months: DataFrame | None = None,
+                     files_per_month: int = FILES_PER_MONTH) -> None:
     """Write the mart under `path`, one partition per report_period.
 
     With `months` (a frame with a report_period column) only those months are
-    rewritten; every other partition stays as it is.
+    rewritten; every other partition stays as it is. Each month's rows are spread
+    over `files_per_month` writer tasks by a hash of the customer, so a month
+    holding a large share of the rows is still written in parallel.
     """
     rows = mart if months is None else mart.join(months.select("report_period").distinct(),
                                                   "report_period", "left_semi")
-    spread = F.pmod(F.xxhash64("customer_id"), F.lit(FILES_PER_MONTH))
+    spread = F.pmod(F.xxhash64("customer_id"), F.lit(files_per_month))
     (rows.select(*MART_COLS)
          .repartition("report_period", spread)
          .write.mode("overwrite")
