@@ -94,3 +94,18 @@ def test_second_refresh_only_recomputes_changed_customers(golden):
 
 def test_log_holds_both_batch_stamps(golden):
     assert golden["log"] == ["2024-03-01 10:00:00", "2024-03-05 10:00:00"]
+
+
+def test_favourite_from_the_delta_only(spark):
+    """As-written option: the favourite craftsman counted over the changed orders only."""
+    from starmart.session import new_work_root
+    root = new_work_root(spark, "golden-delta")
+    dwh, marts = TableStore(spark, f"{root}/dwh"), TableStore(spark, f"{root}/marts")
+    w1 = load_warehouse(spark, build_feeds(spark, batch1_rows(), orphan_customers=(99,)), dwh, B1)
+    refresh_mart(w1, marts, B1, top="delta")
+    w2 = load_warehouse(spark, build_feeds(spark, batch2_rows(), orphan_customers=(99,)), dwh, B2)
+    refresh_mart(w2, marts, B2, top="delta")
+    got = {(r.customer_name, r.report_period): r.top_master for r in read_mart(marts).collect()}
+    # Cy's changed orders (3 and 7) are both rugs by Bo; Di was not recomputed
+    assert got == {("Cy", "2024-01"): "Bo", ("Cy", "2024-02"): "Bo", ("Cy", "2024-03"): "Bo",
+                   ("Di", "2024-01"): "Bo", ("Ed", "2024-03"): "Ada"}
