@@ -151,20 +151,20 @@ def warehouse_reload_idempotent(spark, sf_dir) -> DataFrame:
     first = load_warehouse(spark, feeds, store, FIRST_LOAD_TS)
     load_warehouse(spark, feeds, store, "2025-01-02 00:00:00")
     second = open_warehouse(store)
-    rows = []
+    parts = []
     for name in ("d_craftsman", "d_product", "d_customer", "f_order"):
         a, b = getattr(first, name), getattr(second, name)
         key = a.columns[0]
-        changed = (a.alias("a").join(b.alias("b"), key, "full")
-                   .where(~F.struct(*[F.col(f"a.{c}") for c in a.columns if c != key])
-                          .eqNullSafe(F.struct(*[F.col(f"b.{c}") for c in a.columns if c != key]))))
-        rows.append(spark.createDataFrame([(name,)], "table_name string").select(
-            "table_name",
-            F.lit(a.count()).alias("rows_first"), F.lit(b.count()).alias("rows_second"),
-            F.lit(changed.count()).alias("rows_changed")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
+        rest = [c for c in a.columns if c != key]
+        both = (a.select(key, F.lit(True).alias("_a"), F.struct(*rest).alias("_va"))
+                 .join(b.select(key, F.lit(True).alias("_b"), F.struct(*rest).alias("_vb")), key, "full"))
+        parts.append(both.agg(
+            F.lit(name).alias("table_name"),
+            F.count("_a").alias("rows_first"), F.count("_b").alias("rows_second"),
+            F.count_if(~F.col("_va").eqNullSafe(F.col("_vb"))).alias("rows_changed")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 
