@@ -99,26 +99,33 @@ def changed_orders(w: Warehouse, mark) -> DataFrame:
 
 
 def changed_customers(changed: DataFrame, mart: DataFrame) -> DataFrame:
-    """Distinct customer ids of the changed rows, with `known` if the mart holds them."""
-    ids = changed.select("customer_id").distinct()
+    """Customer ids of the changed rows, with `known` if the mart holds them and
+    `last_stamp`, the latest fact or moved-member stamp among their changed rows.
+
+    One grouped pass over the changed rows serves both the list of customers to
+    recompute and the value the refresh logs.
+    """
+    moved = [F.col(c) for c in changed.columns if c.endswith("_moved_dttm")]
+    latest = F.greatest(F.col("load_dttm"), *moved) if moved else F.col("load_dttm")
+    ids = changed.groupBy("customer_id").agg(F.max(latest).alias("last_stamp"))
     held = mart.select("customer_id").distinct().withColumn("known", F.lit(True))
     return ids.join(held, "customer_id", "left").select(
-        "customer_id", F.coalesce(F.col("known"), F.lit(False)).alias("known"))
+        "customer_id", F.coalesce(F.col("known"), F.lit(False)).alias("known"), "last_stamp")
 
 
-def new_mark(w: Warehouse, delta: DataFrame, batch_ts, precision: str) -> DataFrame:
+def new_mark(w: Warehouse, delta: DataFrame, batch_ts, precision: str, customers: DataFrame) -> DataFrame:
     """One-row frame with the log value for a refresh over `delta` (changed fact rows
-    with moved-member stamps, see `changed_fact`).
+    with moved-member stamps, see `changed_fact`) and its `customers`.
 
     timestamp: the greatest fact or member stamp among the changed rows (null if
-    none). Stamps of members that did not move are not later than the mark, so the
-    greatest one is always a fact stamp or a moved member's: no star join needed.
+    none), read from the customers' `last_stamp`. Stamps of members that did not
+    move are not later than the mark, so the greatest one is always a fact stamp
+    or a moved member's: no star join needed.
     date: the greatest member stamp of the changed rows, or the batch time if there
     are none, cut to midnight.
     """
     if precision == PRECISION_TIMESTAMP:
-        moved = [F.col(f"{s.kind}_moved_dttm") for s in MEMBERS]
-        return delta.agg(F.max(F.greatest(F.col("load_dttm"), *moved)).alias("mark"))
+        return customers.agg(F.max("last_stamp").alias("mark"))
     if precision == PRECISION_DATE:
         details = order_details(w, delta)
         member_stamps = [F.col(f"{s.kind}_load_dttm") for s in MEMBERS]
@@ -165,7 +172,7 @@ def plan_refresh(w: Warehouse, mart_store: TableStore, batch_ts, grain: str = GR
     rows = rows.select(*[c for c in MART_COLS if c != "id"])
     details = order_details(w, delta.select(*w.f_order.columns))
     return RefreshPlan(mark, batch_ts, details, customers, rows, keys,
-                       new_mark(w, delta, batch_ts, precision))
+                       new_mark(w, delta, batch_ts, precision, customers))
 
 
 def next_mart(plan: RefreshPlan, mart_store: TableStore) -> DataFrame:
