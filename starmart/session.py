@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -13,12 +15,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
     Lineage is cut by checkpointing there, so it must be on storage every executor
-    reaches (HDFS, object store); it is never replaced by a machine-local folder.
+    reaches (HDFS, object store). Only a session that runs in a single process may leave
+    it unset; it then gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a shared folder")
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="run-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -27,3 +32,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_root(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/starmart-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` as Parquet under the shared checkpoint root and read it back.
+
+    Cuts the lineage like a checkpoint, but later steps read only the columns they use.
+    """
+    path = new_work_root(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
