@@ -3,15 +3,49 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import contamination
+from starmart.llm.languages import detect_languages, fit_languages
 from starmart.llm.near_duplicates import near_duplicates
+from starmart.llm.packing import packed_batches
+from starmart.llm.repeated_passages import without_repeats
+from starmart.llm.sharding import balanced_shards
+from starmart.llm.toxicity import fit_toxicity, labelled, toxicity_scores
+from starmart.llm.url_rules import Rule, judge_urls
+from starmart.llm.web_pages import main_texts
+
+URL_RULES = [
+    Rule("allow", "org/"),
+    Rule("block", "example.org/es/"),
+    Rule("block", "example.org/en/1"),
+    Rule("allow", "com/fr/"),
+    Rule("block", "com/de/"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _fold(of: int, fold: int):
+    """Whether a document is in the fold that models don't learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its main language, from models learned on two thirds of the documents."""
+    documents = _table(spark, folder, "documents")
+    model = fit_languages(documents.where(~_fold(3, 1)))
+    found = detect_languages(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", _fold(3, 1).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in padded training batches."""
+    return packed_batches(_table(spark, folder, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how much of it lies in passages of benchmark items."""
     return contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
@@ -20,3 +54,35 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by near-equal sets of word pairs, and the one of each group to keep."""
     return near_duplicates(_table(spark, folder, "documents"), shingle_words=2)
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host and path, and whether URL_RULES allow it."""
+    return (judge_urls(_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+            .select("page_id", "host", "path", "rule", "verdict"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, what remains without passages of documents with a smaller id."""
+    return (without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+            .select("given.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 40 shards of equal size."""
+    return balanced_shards(_table(spark, folder, "documents"), shards=40)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the probability that it is toxic, from models learned on three quarters of the labels."""
+    documents = _table(spark, folder, "documents")
+    texts = labelled(documents, _table(spark, folder, "labels"))
+    model = fit_toxicity(texts.withColumn("label", F.when(~_fold(4, 2), F.col("label"))))
+    return (toxicity_scores(documents.select("doc_id", "text"), model)
+            .select("doc_id", _fold(4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return (main_texts(_table(spark, folder, "pages").select("page_id", "url", "html"))
+            .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))

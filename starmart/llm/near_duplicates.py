@@ -27,13 +27,10 @@ from pyspark.sql import functions as F
 from starmart.llm import setsketch
 from starmart.llm.text import NOT_SPACE, mix, shingles, text_chunks, words
 from starmart.operators.components import linked_components
-from starmart.session import stored
+from starmart.session import broadcast_if_small, stored
 
 #: Documents of one candidate group that a task compares with as many others at most.
-BLOCK = 4096
-
-#: Broadcast the list of candidates up to this many rows (16 bytes each); join it by shuffle beyond.
-BROADCAST_ROWS = 1_000_000
+BLOCK = 1024
 
 #: Estimates of similarity stray by 0.024 on average; this is more than five times that.
 MARGIN = 0.13
@@ -202,9 +199,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     groups = _candidate_groups(sketches, percent / 100)
     sizes = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     members = stored(groups.join(sizes, "group").select(F.col("rep").alias("doc_id"), "group", "blocks"), "groups")
-    if members.count() <= BROADCAST_ROWS:
-        members = F.broadcast(members)
-    sets = _full_sets(texts.join(members, "doc_id").select("doc_id", "text", "group", "blocks"), shingle_words)
+    sets = _full_sets(texts.join(broadcast_if_small(members, 24), "doc_id").select("doc_id", "text", "group", "blocks"), shingle_words)
     own = F.pmod(F.xxhash64("rep"), F.col("blocks"))
     blocks = (sets.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
                   .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))

@@ -137,3 +137,31 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
                 value = value * _BASE + hashes[offsets[docs] + i]
             out[ends[docs]] = mix(value)
     return out, ends
+
+
+def _folded() -> np.ndarray:
+    table = np.where(ALNUM, np.arange(256), 32).astype(np.uint64)
+    table[65:91] += 32
+    return table
+
+
+_FOLDED = _folded()
+
+
+def byte_grams(data: np.ndarray, offsets: np.ndarray, length: int, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """Slots (below `slots`, a power of two) of all runs of `length` bytes, and each document's offsets.
+
+    A-Z are lower-cased, all that is no letter, digit or character beyond ASCII is a
+    blank. Runs don't cross documents, so shorter texts have none.
+    """
+    folded = _FOLDED[data]
+    n = max(0, len(data) - length + 1)
+    code = np.zeros(n, np.uint64)
+    for i in range(length):
+        code = (code << _U(8)) | folded[i:i + n]
+    code = (code * _BASE) >> _U(64 - slots.bit_length() + 1)
+    inside = np.ones(n, bool)
+    across = (offsets[1:-1, None] - np.arange(1, length)).ravel()
+    inside[across[(across >= 0) & (across < n)]] = False
+    ends = np.concatenate([[0], np.cumsum(inside)])[np.minimum(offsets, n)]
+    return code[inside].astype(np.int64), ends
