@@ -90,6 +90,9 @@ def _repeated_anchors(texts: DataFrame, shares: int) -> DataFrame:
             known = several[np.cumsum(first) - 1] if len(keys) else first
             short = (keys >> np.uint64(32)).astype(np.uint32)
             share = (keys & np.uint64(0xFFFFFFFF)).astype(np.int64) % shares
+            # In document order, a share's rows repeat and compress well.
+            order = np.argsort(doc, kind="stable")
+            share, short, known, first, doc = (x[order] for x in (share, short, known, first, doc))
             row = own[doc]
             out = [(s, True, *v) for s, v in _split(share[first], short[first], row[first], known[first])]
             if known.any():
@@ -119,7 +122,7 @@ def _repeated_anchors(texts: DataFrame, shares: int) -> DataFrame:
 
 
 def _repeats(texts: DataFrame, shares: int) -> DataFrame:
-    """(row, repeats): packed starts of all passages that also start in a document with a smaller id."""
+    """(row, spans): packed starts and ends of what is covered by passages that smaller document ids have too."""
     def send(batches):
         for rows, data, offsets in text_chunks(batches):
             places, keys = _anchors(data, offsets)
@@ -146,23 +149,38 @@ def _repeats(texts: DataFrame, shares: int) -> DataFrame:
         strings = unpack("strings", np.uint8).reshape(-1, WIDTH)
         ids, low, high = unpack("ids", np.int64), unpack("lows", np.uint8), unpack("highs", np.uint8)
         rows, begins = unpack("rows", np.int64), unpack("begins", np.int64)
-        found = [(np.zeros(0, np.int64),) * 2]
+        repeated = np.zeros(len(strings), np.int64)  # a bit for each passage of the string
         for column, order, common in sorted_columns(strings, _BEFORE):
             here = np.where((low <= column) & (column <= high), ids, _NOT_HERE)[order]
             new = common < LENGTH
             new[0] = True
             smallest = np.minimum.reduceat(here, np.flatnonzero(new))[np.cumsum(new) - 1]
             repeat = order[(smallest < here) & (here != _NOT_HERE) & (smallest != _NO_ID)]
-            found.append((rows[repeat], begins[repeat] + column))
-        row, start = (np.concatenate(x) for x in zip(*found))
-        packed = list(_split(row, start))
+            repeated[repeat] |= 1 << column
+        found = repeated > 0
+        packed = list(_split(rows[found], (begins[found] << 32) | repeated[found]))
         return pa.table({"row": pa.array([r for r, _ in packed], pa.int64()),
                          "repeats": pa.array([v[0] for _, v in packed], pa.binary())})
 
     schema = "share long, strings binary, rows binary, ids binary, begins binary, lows binary, highs binary"
     return (texts.select("row", "doc_id", "text", "anchors").mapInArrow(send, schema)
                  .groupBy("share").applyInArrow(meet, "row long, repeats binary")
-                 .groupBy("row").agg(F.collect_list("repeats").alias("repeats")))
+                 .groupBy("row").agg(F.collect_list("repeats").alias("repeats"))
+                 .mapInArrow(_merged, "row long, spans binary"))
+
+
+def _merged(batches):
+    """Join the repeats of each document to spans that don't touch."""
+    for batch in batches:
+        spans = []
+        for repeats in batch.column(1).to_pylist():
+            packed = np.frombuffer(b"".join(repeats), np.int64)
+            bits = (packed[:, None] >> np.arange(_BEFORE + 1)) & 1
+            starts = np.unique(((packed >> 32)[:, None] + np.arange(_BEFORE + 1))[bits > 0])
+            gap = np.diff(starts) > LENGTH
+            ends = starts[np.append(gap, True)] + LENGTH
+            spans.append(np.concatenate([starts[np.append(True, gap)], ends]).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, pa.binary())], ["row", "spans"])
 
 
 def _whole(text: np.ndarray, covered: np.ndarray) -> np.ndarray:
@@ -177,16 +195,15 @@ def _cut(batches, characters: bool):
     """Remove what the repeats cover; a copy of an earlier document loses everything."""
     for rows, data, offsets in text_chunks(batches):
         kept, removed, spans = [], [], []
-        for start, end, repeats, copy in zip(offsets[:-1], offsets[1:], rows.column(3).to_pylist(),
+        for start, end, repeated, copy in zip(offsets[:-1], offsets[1:], rows.column(3).to_pylist(),
                                              rows.column(4).to_pylist()):
             text = data[start:end]
             edge = np.zeros(len(text) + 1, np.int64)
             if copy and len(text) >= LENGTH:
                 edge[0], edge[-1] = 1, -1
-            elif repeats:
-                starts = np.frombuffer(b"".join(repeats), np.int64)
-                np.add.at(edge, starts, 1)
-                np.subtract.at(edge, starts + LENGTH, 1)
+            elif repeated:
+                starts, ends = np.frombuffer(repeated, np.int64).reshape(2, -1)
+                edge[starts], edge[ends] = 1, -1
             covered = np.cumsum(edge[:-1]) > 0
             kept.append(text[~(_whole(text, covered) if characters else covered)].tobytes())
             removed.append(int(covered.sum()))
@@ -222,11 +239,11 @@ def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str
     originals = texts.join(copies, "row", "left_anti")
     anchors = stored(_repeated_anchors(originals, shares), "repeated-anchors")
     width = anchors.agg(F.coalesce(F.avg(F.expr("aggregate(anchors, 16, (n, x) -> n + length(x))")), F.lit(1))).first()[0]
-    repeats = stored(_repeats(originals.join(broadcast_if_small(anchors, int(width)), "row"), shares), "repeats")
-    width = repeats.agg(F.coalesce(F.avg(F.expr("aggregate(repeats, 16, (n, x) -> n + length(x))")), F.lit(1))).first()[0]
-    return (texts.join(broadcast_if_small(repeats, int(width)), "row", "left")
+    spans = stored(_repeats(originals.join(broadcast_if_small(anchors, int(width)), "row"), shares), "repeated-spans")
+    span_width = spans.agg(F.coalesce(F.avg(16 + F.length("spans")), F.lit(1))).first()[0]
+    return (texts.join(broadcast_if_small(spans, int(span_width)), "row", "left")
                  .join(copies.withColumn("copy", F.lit(True)), "row", "left")
-                 .select("given", "text", "row", "repeats", "copy")
+                 .select("given", "text", "row", "spans", "copy")
                  .mapInArrow(lambda batches: _cut(batches, characters),
                              texts.select("given").schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
                                   .add("kept", "string" if characters else "binary")))
