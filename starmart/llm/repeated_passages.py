@@ -73,6 +73,25 @@ def _split(share: np.ndarray, *arrays: np.ndarray):
         yield int(share[start]), [a[start:end].tobytes() for a in arrays]
 
 
+def _by_row(found: DataFrame, kind, shares: int) -> DataFrame:
+    """(row, found): collect the values of each row from (rows, found), packed arrays of equal length."""
+    def deal(batches):
+        for batch in batches:
+            for rows, values in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                rows = np.frombuffer(rows, np.int64)
+                out = [(s, *v) for s, v in _split(rows % shares, rows, np.frombuffer(values, kind))]
+                if out:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["share", "rows", "found"])
+
+    def gather(table: pa.Table) -> pa.Table:
+        rows = np.frombuffer(b"".join(table["rows"].to_pylist()), np.int64)
+        packed = list(_split(rows, np.frombuffer(b"".join(table["found"].to_pylist()), kind)))
+        return pa.table({"row": pa.array([r for r, _ in packed], pa.int64()),
+                         "found": pa.array([v[0] for _, v in packed], pa.binary())})
+    return (found.mapInArrow(deal, "share long, rows binary, found binary")
+                 .groupBy("share").applyInArrow(gather, "row long, found binary"))
+
+
 def _repeated_anchors(texts: DataFrame, shares: int) -> DataFrame:
     """(row, anchors): the anchors of each document that other documents have too, as packed 32-bit keys."""
     def send(batches):
@@ -112,13 +131,11 @@ def _repeated_anchors(texts: DataFrame, shares: int) -> DataFrame:
         found = (np.append(same, False) | np.append(False, same))[:len(keys)] & ~known
         keys = np.concatenate([keys[found], unpack("keys", np.uint32, False)])
         rows = np.concatenate([rows[found], unpack("rows", np.int64, False)])
-        packed = list(_split(rows, keys))
-        return pa.table({"row": pa.array([r for r, _ in packed], pa.int64()),
-                         "anchors": pa.array([v[0] for _, v in packed], pa.binary())})
+        return pa.table({"rows": [rows.tobytes()], "found": [keys.tobytes()]})
 
-    return (texts.select("row", "text").mapInArrow(send, "share long, ask boolean, keys binary, rows binary, known binary")
-                 .groupBy("share").applyInArrow(meet, "row long, anchors binary")
-                 .groupBy("row").agg(F.collect_list("anchors").alias("anchors")))
+    found = (texts.select("row", "text").mapInArrow(send, "share long, ask boolean, keys binary, rows binary, known binary")
+                  .groupBy("share").applyInArrow(meet, "rows binary, found binary"))
+    return _by_row(found, np.uint32, shares).withColumnRenamed("found", "anchors")
 
 
 def _repeats(texts: DataFrame, shares: int) -> DataFrame:
@@ -127,7 +144,7 @@ def _repeats(texts: DataFrame, shares: int) -> DataFrame:
         for rows, data, offsets in text_chunks(batches):
             places, keys = _anchors(data, offsets)
             doc = np.searchsorted(offsets, places, "right") - 1
-            wanted = [np.frombuffer(b"".join(x), np.uint32) for x in rows.column(3).to_pylist()]
+            wanted = [np.frombuffer(x, np.uint32) for x in rows.column(3).to_pylist()]
             wanted = np.concatenate([w.astype(np.uint64) | np.uint64(i << 32) for i, w in enumerate(wanted)])
             hit = np.isin((keys >> np.uint64(32)) | (doc.astype(np.uint64) << np.uint64(32)), wanted)
             places, keys, doc = places[hit], keys[hit], doc[hit]
@@ -158,15 +175,13 @@ def _repeats(texts: DataFrame, shares: int) -> DataFrame:
             repeat = order[(smallest < here) & (here != _NOT_HERE) & (smallest != _NO_ID)]
             repeated[repeat] |= 1 << column
         found = repeated > 0
-        packed = list(_split(rows[found], (begins[found] << 32) | repeated[found]))
-        return pa.table({"row": pa.array([r for r, _ in packed], pa.int64()),
-                         "repeats": pa.array([v[0] for _, v in packed], pa.binary())})
+        return pa.table({"rows": [rows[found].tobytes()],
+                         "found": [((begins[found] << 32) | repeated[found]).tobytes()]})
 
     schema = "share long, strings binary, rows binary, ids binary, begins binary, lows binary, highs binary"
-    return (texts.select("row", "doc_id", "text", "anchors").mapInArrow(send, schema)
-                 .groupBy("share").applyInArrow(meet, "row long, repeats binary")
-                 .groupBy("row").agg(F.collect_list("repeats").alias("repeats"))
-                 .mapInArrow(_merged, "row long, spans binary"))
+    found = (texts.select("row", "doc_id", "text", "anchors").mapInArrow(send, schema)
+                  .groupBy("share").applyInArrow(meet, "rows binary, found binary"))
+    return (_by_row(found, np.int64, shares).mapInArrow(_merged, "row long, spans binary"))
 
 
 def _merged(batches):
@@ -174,7 +189,7 @@ def _merged(batches):
     for batch in batches:
         spans = []
         for repeats in batch.column(1).to_pylist():
-            packed = np.frombuffer(b"".join(repeats), np.int64)
+            packed = np.frombuffer(repeats, np.int64)
             bits = (packed[:, None] >> np.arange(_BEFORE + 1)) & 1
             starts = np.unique(((packed >> 32)[:, None] + np.arange(_BEFORE + 1))[bits > 0])
             gap = np.diff(starts) > LENGTH
@@ -238,8 +253,7 @@ def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str
     copies = broadcast_if_small(copies, 8)
     originals = texts.join(copies, "row", "left_anti")
     anchors = stored(_repeated_anchors(originals, shares), "repeated-anchors")
-    width = anchors.agg(F.coalesce(F.avg(F.expr("aggregate(anchors, 16, (n, x) -> n + length(x))")), F.lit(1))).first()[0]
-    spans = stored(_repeats(originals.join(broadcast_if_small(anchors, int(width)), "row"), shares), "repeated-spans")
+    spans = stored(_repeats(originals.join(anchors.hint("merge"), "row"), shares), "repeated-spans")
     span_width = spans.agg(F.coalesce(F.avg(16 + F.length("spans")), F.lit(1))).first()[0]
     return (texts.join(broadcast_if_small(spans, int(span_width)), "row", "left")
                  .join(copies.withColumn("copy", F.lit(True)), "row", "left")
