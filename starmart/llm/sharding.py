@@ -26,7 +26,7 @@ BUNDLES = 8192
 ROW_BYTES = 16
 
 #: Weight of bytes, words and rows. Shards must come out with equal bytes, so these count most.
-WEIGHTS = np.array([1.0, 0.02, 0.02])
+WEIGHTS = np.array([1.0, 0.002, 0.002])
 
 
 def place(demands: np.ndarray, shards: int) -> np.ndarray:
