@@ -38,11 +38,16 @@ def days_to_complete(completed, created) -> Column:
 
 def stamp(value) -> Column:
     """A load stamp literal, read in the session time zone."""
-    if isinstance(value, datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S")
-    elif isinstance(value, date):
-        value = value.strftime("%Y-%m-%d 00:00:00")
-    return F.to_timestamp(F.lit(str(value)))
+    return F.to_timestamp(F.lit(stamp_text(value)))
+
+
+def stamp_text(value) -> str:
+    """A load stamp as text with microseconds, so that texts sort as the stamps do."""
+    if not isinstance(value, date):
+        value = datetime.fromisoformat(str(value))
+    elif not isinstance(value, datetime):
+        value = datetime(value.year, value.month, value.day)
+    return value.strftime("%Y-%m-%d %H:%M:%S.%f") + (value.isoformat()[-6:] if value.tzinfo else "")
 
 
 def customer_expenses(price_sum, dtype: str = "decimal(15,2)") -> Column:

@@ -49,8 +49,10 @@ SHRINK_GRID = (0.0, 2.0, 5.0, 10.0, 20.0, 50.0, 100.0, 200.0, 500.0, 1000.0, 1e9
 
 
 def _shrunk(overall: float, k: float) -> F.Column:
-    return ((F.coalesce(F.col("c_median"), F.lit(overall)) * F.coalesce(F.col("c_n"), F.lit(0.0))
-             + F.lit(overall) * F.lit(k)) / (F.coalesce(F.col("c_n"), F.lit(0.0)) + F.lit(k)))
+    """The craftsman's median drawn towards the overall one, which new craftsmen get."""
+    n = F.coalesce(F.col("c_n"), F.lit(0.0))
+    total = F.coalesce(F.col("c_median"), F.lit(overall)) * n + F.lit(overall) * F.lit(k)
+    return F.coalesce(F.try_divide(total, n + F.lit(k)), F.lit(overall))
 
 
 def _craftsman_stats(train: DataFrame) -> DataFrame:
@@ -98,6 +100,21 @@ def completion_model_error(w: Warehouse, cutoff: str = COMPLETION_CUTOFF) -> dic
     return {"model_mae": pred, "baseline_mae": base}
 
 
+def with_cancel_rate(df: DataFrame, train: DataFrame, member: str, name: str, base_rate: float,
+                     in_training: bool) -> DataFrame:
+    """Add `<name>_rate` and `<name>_volume`: how often and how much a member's training orders were cancelled.
+
+    A training row is left out of its own rate, or the model would learn from the outcome.
+    """
+    stats = train.groupBy(member).agg(F.sum("label").alias("_cancelled"), F.count(F.lit(1)).alias("_n"))
+    own = F.lit(int(in_training))
+    n = F.coalesce(F.col("_n"), F.lit(0)) - own
+    rate = F.try_divide(F.col("_cancelled") - own * F.col("label"), n)
+    return (df.join(stats, member, "left")
+              .withColumn(f"{name}_rate", F.coalesce(rate, F.lit(float(base_rate))))
+              .withColumn(f"{name}_volume", F.log1p(n)).drop("_cancelled", "_n"))
+
+
 def order_cancellation_model(w: Warehouse, cutoff: str = CANCELLATION_CUTOFF) -> DataFrame:
     """Probability that an order created from `cutoff` ends cancelled.
 
@@ -111,15 +128,12 @@ def order_cancellation_model(w: Warehouse, cutoff: str = CANCELLATION_CUTOFF) ->
         "label", (F.coalesce(F.col("order_status"), F.lit("")) == "cancelled").cast("double"))
     before = F.col("order_created_date") < F.lit(cutoff).cast("date")
     train, hold = d.where(before), d.where(~before)
-    c_stats = train.groupBy("craftsman_id").agg(F.avg("label").alias("c_rate"),
-                                                F.log1p(F.count(F.lit(1))).alias("c_volume"))
-    u_stats = train.groupBy("customer_id").agg(F.avg("label").alias("u_rate"),
-                                               F.log1p(F.count(F.lit(1))).alias("u_volume"))
     base_rate = train.agg(F.avg("label")).first()[0] or 0.0
 
-    def enrich(df):
-        return (df.join(c_stats, "craftsman_id", "left").join(u_stats, "customer_id", "left")
-                  .fillna({"c_rate": base_rate, "u_rate": base_rate, "c_volume": 0.0, "u_volume": 0.0}))
+    def enrich(df, in_training: bool):
+        for member, name in (("craftsman_id", "c"), ("customer_id", "u")):
+            df = with_cancel_rate(df, train, member, name, base_rate, in_training)
+        return df
 
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="type", outputCol="type_ix", handleInvalid="keep"),
@@ -128,7 +142,7 @@ def order_cancellation_model(w: Warehouse, cutoff: str = CANCELLATION_CUTOFF) ->
                                    "month", "weekday"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(enrich(train))
-    scored = model.transform(enrich(hold))
+    model = pipeline.fit(enrich(train, True))
+    scored = model.transform(enrich(hold, False))
     return scored.select(*FACT_BUSINESS_KEY, "order_status", (F.col("label") == 1.0).alias("cancelled"),
                          vector_to_array("probability")[1].alias("probability"))

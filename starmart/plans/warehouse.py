@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import days_to_complete, month_label
+from starmart.functions.columns import days_to_complete, month_label, stamp_text
 from starmart.operators.upsert import TOUCH_CHANGED, upsert
 from starmart.schemas import (
     CONFORMED_COLS, CONFORMED_SCHEMA, FACT_ATTRS, FACT_BUSINESS_KEY, FACT_KEY,
@@ -199,8 +199,9 @@ class WarehouseLoad:
         # Folders of a run that stopped before its commit: never read, never reused.
         self.abandoned = self.store.unfinished()
         last = self.base.meta.get("batch_ts")
-        if last is not None and str(self.batch_ts) < last:
-            raise ValueError(f"batch {self.batch_ts} is older than the last load {last}")
+        # A refresh looks for stamps after its mark, so two loads must not share one.
+        if last is not None and stamp_text(self.batch_ts) <= stamp_text(last):
+            raise ValueError(f"the stamp {self.batch_ts} is not later than that of the last load, {last}")
         self.current = open_warehouse(self.store, self.base)
 
     def stage(self) -> DataFrame:
@@ -266,7 +267,7 @@ class WarehouseLoad:
     def commit(self) -> Manifest:
         if FACT not in self.written:
             self.fact()
-        meta = {"batch_ts": str(self.batch_ts), "touch": self.touch,
+        meta = {"batch_ts": stamp_text(self.batch_ts), "touch": self.touch,
                 "abandoned_folders": sum(len(v) for v in self.abandoned.values())}
         return self.store.commit(self.written, meta, base=self.base)
 
