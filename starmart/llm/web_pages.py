@@ -160,7 +160,7 @@ def deduce_templates(pages: DataFrame, least_pages: int = 4) -> DataFrame:
 def main_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """`pages` with the main text instead of the html.
 
-    Blocks are joined by line feeds in page order, and nothing of the main slot is cut.
+    Blocks are joined by two line feeds in page order, and nothing of the main slot is cut.
     Menus, headers, footers, side bars, notices, adverts, forms and comments are left
     out; without an element that marks the main text, so are text blocks of the host's
     template. A column `text` of the pages is replaced. A null or empty page, or one
@@ -177,10 +177,10 @@ def main_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
         blocks, _ = text_blocks(page)
         named = [text for path, text in blocks if _is_main(path)]
         if named:
-            return "\n".join(named)
+            return "\n\n".join(named)
         slot = [text for path, text in blocks if main and f"{path}/".startswith(f"{main}/")]
         same = set(boilerplate or ())
-        return "\n".join(t for t in slot or (t for _, t in blocks) if not same or xxhash.xxh64_hexdigest(t) not in same)
+        return "\n\n".join(t for t in slot or (t for _, t in blocks) if not same or xxhash.xxh64_hexdigest(t) not in same)
 
     def run(batches):
         for batch in batches:

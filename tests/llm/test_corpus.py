@@ -107,7 +107,7 @@ def test_pages_without_an_article_use_the_template(spark):
     pages = [(i, f"http://h.org/{i}", PAGE.format(i)) for i in range(6)]
     pages += [(6, None, None), (7, "x", ""), (8, "http://h.org/8", "<nav>n</nav><article>a <p>b&nbsp; c<!-- d --><div class=ad>e</div></article>f")]
     rows = main_texts(spark.createDataFrame(pages, "page_id int, url string, html string")).orderBy("page_id").collect()
-    assert [r.text for r in rows] == [f"Title {i} & more\nFirst line {i} bold\nSecond {i}" for i in range(6)] + ["", "", "a\nb c"]
+    assert [r.text for r in rows] == [f"Title {i} & more\n\nFirst line {i} bold\n\nSecond {i}" for i in range(6)] + ["", "", "a\n\nb c"]
 
 
 def test_broken_markup():
