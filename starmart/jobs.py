@@ -237,6 +237,19 @@ def load_and_refresh_entry(spark, sf_dir) -> DataFrame:
     return read_mart(marts)
 
 
+def update_marts(spark, feed_dir: str, root: str, batch_ts) -> list[str]:
+    """Bring the lasting warehouse, mart and publication under `root` up to date with the feeds.
+
+    Run it again with a later stamp whenever the feeds change: ids are kept, only changed
+    customers are recomputed and only changed months published. What a stopped run left
+    undone, the next one does. Returns the published months.
+    """
+    warehouse = load_warehouse(spark, read_feeds(spark, feed_dir), TableStore(spark, f"{root}/dwh"), batch_ts)
+    marts = TableStore(spark, f"{root}/marts")
+    refresh_mart(warehouse, marts, batch_ts)
+    return export.publish_by_month(read_mart(marts), TableStore(spark, f"{root}/published"))
+
+
 def mart_load_log(spark, sf_dir) -> DataFrame:
     """The load log after a full build: one entry with the load stamp."""
     loaded = LoadedWarehouse(spark, sf_dir, "mart-log")
@@ -271,7 +284,7 @@ negative_duration_orders = _report(analytics.negative_duration_orders)
 
 def month_over_month_customer_spend(spark, sf_dir) -> DataFrame:
     """Each customer-month's expenses beside the previous active month's."""
-    return analytics.month_over_month_customer_spend(customer_report(spark, sf_dir))
+    return analytics.month_over_month_customer_spend(shared_load(spark, sf_dir).warehouse)
 
 
 # -- audits ------------------------------------------------------------------------
@@ -363,9 +376,9 @@ def mart_export_by_month(spark, sf_dir) -> DataFrame:
     loaded = LoadedWarehouse(spark, sf_dir, "export")
     marts = TableStore(spark, f"{loaded.root}/marts")
     refresh_mart(loaded.warehouse, marts, FIRST_REFRESH_TS)
-    path = f"{loaded.root}/published/customer_report_datamart"
-    export.publish_by_month(read_mart(marts), path)
-    return export.read_published(spark, path)
+    published = TableStore(spark, f"{loaded.root}/published")
+    export.publish_by_month(read_mart(marts), published)
+    return export.read_published(published)
 
 
 # -- streaming ---------------------------------------------------------------------

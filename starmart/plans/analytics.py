@@ -1,8 +1,7 @@
 """Reports over the loaded warehouse beyond the customer mart.
 
-All of them start from `order_details` (every fact row with its members' current
-values) or from the fact and dimensions directly, aggregate on member ids where
-possible, and join names on afterwards. Ranking inside a group uses map-side
+They aggregate the fact on member ids and join names, types and prices to the few
+rows that remain; only what needs a price per order joins the product first. Ranking inside a group uses map-side
 aggregates or Spark's window group limit, never a global sort.
 """
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import (
     PLATFORM_RATE, customer_expenses, mean_half_up, median_days, platform_money,
 )
-from starmart.plans.report import monthly_metrics, priced_orders, top_craftsman
+from starmart.plans.report import dated_orders, monthly_metrics, priced_orders, top_craftsman
 from starmart.plans.warehouse import Warehouse, order_details
 
 CRAFTSMAN_KEY = ("craftsman_name", "craftsman_email")
@@ -24,8 +23,7 @@ PRODUCT_KEY = ("product_name", "product_description", "product_price")
 
 def craftsman_monthly_report(w: Warehouse) -> DataFrame:
     """Per craftsman and month: revenue, 90% share, platform share, counts, median, favourite type."""
-    d = order_details(w)
-    monthly = d.groupBy("craftsman_id", "report_period").agg(
+    monthly = priced_orders(w).groupBy("craftsman_id", "report_period").agg(
         F.sum("product_price").alias("revenue"),
         F.count(F.lit(1)).alias("count_order"),
         median_days("days_to_complete").alias("_median"),
@@ -33,8 +31,10 @@ def craftsman_monthly_report(w: Warehouse) -> DataFrame:
         F.count_if(F.col("order_status").isNotNull() & (F.col("order_status") != "done")).alias("count_order_not_done"),
         F.count_distinct("customer_id").alias("count_customers"),
     )
-    type_counts = (d.where(F.col("product_type").isNotNull())
-                    .groupBy("craftsman_id", "product_type").agg(F.count(F.lit(1)).alias("n")))
+    types = w.d_product.where(F.col("product_type").isNotNull()).select("product_id", "product_type")
+    type_counts = (w.f_order.groupBy("craftsman_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+                    .join(types, "product_id")
+                    .groupBy("craftsman_id", "product_type").agg(F.sum("n").alias("n")))
     top_type = (type_counts.groupBy("craftsman_id")
                 .agg(F.min(F.struct((-F.col("n")).alias("neg"), "product_type")).alias("_t"))
                 .select("craftsman_id", F.col("_t.product_type").alias("top_product_type")))
@@ -52,17 +52,17 @@ def craftsman_monthly_report(w: Warehouse) -> DataFrame:
 
 def product_type_monthly_revenue(w: Warehouse) -> DataFrame:
     """Revenue, orders and mean price per product type as stored (null its own group) and month."""
-    d = order_details(w)
-    g = d.groupBy("product_type", "report_period").agg(
-        F.sum("product_price").alias("revenue"), F.count(F.lit(1)).alias("orders"))
-    return g.select("product_type", "report_period", F.col("revenue").cast("decimal(25,2)").alias("revenue"),
-                    "orders", mean_half_up("revenue", "orders").alias("avg_price"))
+    sold = dated_orders(w.f_order).groupBy("product_id", "report_period").agg(F.count(F.lit(1)).alias("orders"))
+    g = (sold.join(w.d_product.select("product_id", "product_type", "product_price"), "product_id")
+             .groupBy("product_type", "report_period")
+             .agg(F.sum(F.col("product_price") * F.col("orders")).cast("decimal(25,2)").alias("revenue"),
+                  F.sum("orders").alias("orders")))
+    return g.select("product_type", "report_period", "revenue", "orders", mean_half_up("revenue", "orders").alias("avg_price"))
 
 
 def platform_revenue_by_month(w: Warehouse) -> DataFrame:
     """Gross order value and the exact 10% commission per month, with distinct counts."""
-    d = order_details(w)
-    g = d.groupBy("report_period").agg(
+    g = priced_orders(w).groupBy("report_period").agg(
         F.sum("product_price").alias("gross"), F.count(F.lit(1)).alias("orders"),
         F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("craftsman_id").alias("craftsmen"))
@@ -73,8 +73,7 @@ def platform_revenue_by_month(w: Warehouse) -> DataFrame:
 
 def status_funnel_by_month(w: Warehouse) -> DataFrame:
     """Orders per month and status value as stored, with the share of the month."""
-    d = order_details(w)
-    g = d.groupBy("report_period", "order_status").agg(F.count(F.lit(1)).alias("orders"))
+    g = dated_orders(w.f_order).groupBy("report_period", "order_status").agg(F.count(F.lit(1)).alias("orders"))
     month = Window.partitionBy("report_period")
     return g.select("report_period", "order_status", "orders",
                     (F.col("orders") / F.sum("orders").over(month)).cast("double").alias("share"))
@@ -82,7 +81,7 @@ def status_funnel_by_month(w: Warehouse) -> DataFrame:
 
 def craftsman_completion_percentiles(w: Warehouse) -> DataFrame:
     """Exact quartiles and 90th percentile of days to completion per craftsman."""
-    d = order_details(w).where(F.col("days_to_complete").isNotNull())
+    d = dated_orders(w.f_order).where(F.col("days_to_complete").isNotNull())
     g = d.groupBy("craftsman_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile("days_to_complete", F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75, 0.9)])).alias("_p"))
@@ -106,10 +105,10 @@ def top_products_by_revenue(w: Warehouse, k: int = 10) -> DataFrame:
 
 def top_craftsmen_per_month(w: Warehouse, k: int = 3) -> DataFrame:
     """The k craftsmen with most orders per month and their share of the month."""
-    d = order_details(w)
+    d = dated_orders(w.f_order)
     g = d.groupBy("report_period", "craftsman_id").agg(F.count(F.lit(1)).alias("orders"))
     g = g.join(w.d_craftsman.select("craftsman_id", *CRAFTSMAN_KEY), "craftsman_id")
-    totals = g.groupBy("report_period").agg(F.sum("orders").alias("_month_orders"))
+    totals = d.groupBy("report_period").agg(F.count(F.lit(1)).alias("_month_orders"))
     # row_number with a rank filter becomes a window group limit: each task keeps
     # only its k best rows per month before the shuffle.
     rank = F.row_number().over(Window.partitionBy("report_period").orderBy(
@@ -122,8 +121,7 @@ def top_craftsmen_per_month(w: Warehouse, k: int = 3) -> DataFrame:
 
 def customer_lifetime_summary(w: Warehouse) -> DataFrame:
     """Per customer over all time: spend, orders, active months, first and last order, favourite."""
-    d = order_details(w)
-    g = d.groupBy("customer_id").agg(
+    g = priced_orders(w).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("product_price").alias("_sum"),
         F.count_distinct("report_period").alias("active_months"),
         F.min("order_created_date").alias("first_order_date"),
@@ -199,13 +197,15 @@ def negative_duration_orders(w: Warehouse) -> DataFrame:
                     "order_completion_date", "order_status", "days_to_complete")
 
 
-def month_over_month_customer_spend(report: DataFrame) -> DataFrame:
-    """Each report row beside the customer's previous active month's expenses."""
+def month_over_month_customer_spend(w: Warehouse) -> DataFrame:
+    """Each customer-month's expenses beside those of the customer's previous active month."""
+    spend = priced_orders(w).groupBy("customer_id", "report_period").agg(
+        customer_expenses(F.sum("product_price")).alias("customer_expenses"))
     prev = Window.partitionBy("customer_id").orderBy("report_period")
-    return report.select(
-        *CUSTOMER_KEY, "report_period", "customer_expenses",
-        F.lag("report_period").over(prev).alias("prev_period"),
-        F.lag("customer_expenses").over(prev).alias("prev_expenses"),
+    spend = spend.withColumns({"prev_period": F.lag("report_period").over(prev),
+                               "prev_expenses": F.lag("customer_expenses").over(prev)})
+    return spend.join(w.d_customer.select("customer_id", *CUSTOMER_KEY), "customer_id").select(
+        *CUSTOMER_KEY, "report_period", "customer_expenses", "prev_period", "prev_expenses",
     ).withColumn("change", (F.col("customer_expenses") - F.col("prev_expenses")).cast("decimal(16,2)"))
 
 

@@ -1,42 +1,51 @@
 """Publishing the customer mart as files partitioned by report month.
 
-Downstream readers want one folder per month. A refresh changes only some
-customers, hence only some months: those partitions are rewritten with Spark's
-dynamic partition overwrite, which writes the new files to a staging folder and
-swaps each touched partition folder in by rename, leaving other months untouched.
+Downstream readers want one folder per month, and a refresh changes only some months.
+A publication compares a checksum of every month with that of the month published last,
+writes the months that differ to new folders, and makes them current together by one
+manifest. Readers therefore see all of the old or all of the new publication, and a run
+that stopped before it published leaves nothing behind for the next one to miss.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.schemas import MART_COLS, MART_SCHEMA
+from starmart.sources.store import TableStore
 
-# Default number of writer tasks (and files) per month.
-FILES_PER_MONTH = 8
+PUBLISHED = "customer_report_by_month"
 
 
-def publish_by_month(mart: DataFrame, path: str, months: DataFrame | None = None,
-                     files_per_month: int = FILES_PER_MONTH) -> None:
-    """Write the mart under `path`, one partition per report_period.
+def month_checksums(mart: DataFrame) -> dict[str, str]:
+    """Row count and combined row hash per report month, from one map-side aggregate."""
+    # As JSON, since a hash of the columns would skip nulls without a trace.
+    row = F.xxhash64(F.to_json(F.struct(*MART_COLS)))
+    months = mart.groupBy("report_period").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(row).alias("hash"))
+    return {r.report_period: f"{r.n}:{r.hash}" for r in months.collect()}
 
-    With `months` (a frame with a report_period column) only those months are
-    rewritten; every other partition stays as it is. Each month's rows are spread
-    over `files_per_month` writer tasks by a hash of the customer, so a month
-    holding a large share of the rows is still written in parallel.
+
+def publish_by_month(mart: DataFrame, store: TableStore) -> list[str]:
+    """Publish the months of `mart` that changed since the last publication; returns them.
+
+    Months that the mart no longer has are withdrawn. Large months are written by several
+    tasks: adaptive execution splits and joins the rebalanced partitions by their size.
     """
-    rows = mart if months is None else mart.join(months.select("report_period").distinct(),
-                                                  "report_period", "left_semi")
-    spread = F.pmod(F.xxhash64("customer_id"), F.lit(files_per_month))
-    (rows.select(*MART_COLS)
-         .repartition("report_period", spread)
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("report_period")
-         .parquet(path))
-
-
-def read_published(spark: SparkSession, path: str) -> DataFrame:
+    base = store.manifest()
+    before, now = base.meta.get("checksums", {}), month_checksums(mart)
+    changed = sorted(m for m in now if now[m] != before.get(m))
+    if not changed and before.keys() == now.keys():
+        return []
+    folders = {p.rpartition("=")[2]: p for p in base.tables.get(PUBLISHED) or []}
+    if changed:
+        rows = mart.where(F.col("report_period").isin(changed)).select(*MART_COLS, F.col("report_period").alias("month"))
+        path = store.write(PUBLISHED, rows.hint("rebalance", F.col("month")), ("month",))
+        folders.update({m: f"{path}/month={m}" for m in changed})
+    store.commit({PUBLISHED: [folders[m] for m in sorted(now)]}, {"checksums": now}, base)
+    return changed
+
+
+def read_published(store: TableStore) -> DataFrame:
     """All published rows, with the mart's declared types and column order."""
-    return spark.read.schema(MART_SCHEMA).parquet(path).select(*MART_COLS)
+    return store.read(PUBLISHED, MART_SCHEMA)

@@ -27,13 +27,16 @@ from starmart.schemas import MART_COLS, MART_SCHEMA
 REPORT_ID_ORDER = ("report_period", "customer_id")
 
 
+def dated_orders(fact: DataFrame) -> DataFrame:
+    """Fact rows with their days to completion and report month; no join."""
+    return (fact.withColumn("days_to_complete", days_to_complete("order_completion_date", "order_created_date"))
+                .withColumn("report_period", month_label("order_created_date")))
+
+
 def priced_orders(w: Warehouse, fact: DataFrame | None = None) -> DataFrame:
     """Fact rows with the product price, days to completion and report month."""
     f = fact if fact is not None else w.f_order
-    prices = w.d_product.select("product_id", "product_price")
-    return (f.join(prices, "product_id", "inner")
-             .withColumn("days_to_complete", days_to_complete("order_completion_date", "order_created_date"))
-             .withColumn("report_period", month_label("order_created_date")))
+    return dated_orders(f.join(w.d_product.select("product_id", "product_price"), "product_id", "inner"))
 
 
 def monthly_metrics(orders: DataFrame, by=("customer_id",)) -> DataFrame:

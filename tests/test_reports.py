@@ -2,15 +2,14 @@
 force, and the month-partitioned export."""
 
 import math
-import os
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart import jobs
-from starmart.plans.export import publish_by_month, read_published
-from starmart.session import new_work_root
+from starmart.plans.export import PUBLISHED, publish_by_month, read_published
+from starmart.sources.store import TableStore
 
 
 @pytest.fixture(scope="module")
@@ -108,20 +107,17 @@ def test_identity_clusters_match_union_find(spark, sf):
     assert got == want
 
 
-def test_export_rewrites_only_changed_months(spark, sf):
+def test_export_publishes_only_changed_months(spark, sf, work):
     mart = jobs.customer_report(spark, sf)
-    path = f"{new_work_root(spark, 'export')}/mart"
-    publish_by_month(mart, path)
-    local = path.replace("file:", "")
-    before = {d: os.listdir(os.path.join(local, d)) for d in os.listdir(local) if d.startswith("report_period=")}
-    changed = spark.createDataFrame([("2024-03",)], "report_period string")
-    publish_by_month(mart, path, changed)
-    after = {d: os.listdir(os.path.join(local, d)) for d in os.listdir(local) if d.startswith("report_period=")}
-    assert set(before) == set(after)
-    for d in before:
-        if d == "report_period=2024-03":
-            assert before[d] != after[d]
-        else:
-            assert before[d] == after[d]
-    got = Counter(tuple(r) for r in read_published(spark, path).collect())
-    assert got == Counter(tuple(r) for r in mart.collect())
+    store = TableStore(spark, work)
+    months = {r[0] for r in mart.select("report_period").distinct().collect()}
+    assert set(publish_by_month(mart, store)) == months
+    opened, folders = read_published(store), set(store.manifest().tables[PUBLISHED])
+    rows = Counter(tuple(r) for r in mart.collect())
+    # One month gets another address, one loses all rows.
+    later = mart.where("report_period <> '2024-05'").withColumn(
+        "customer_address", F.when(F.col("report_period") == "2024-03", F.lit("moved")).otherwise(F.col("customer_address")))
+    assert publish_by_month(later, store) == ["2024-03"] and publish_by_month(later, store) == []
+    assert len(folders & set(store.manifest().tables[PUBLISHED])) == len(months) - 2
+    assert Counter(tuple(r) for r in read_published(store).collect()) == Counter(tuple(r) for r in later.collect())
+    assert Counter(tuple(r) for r in opened.collect()) == rows
