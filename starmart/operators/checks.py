@@ -58,17 +58,15 @@ def mart_violations(rows: DataFrame, key=("customer_id", "report_period")) -> Da
 def column_profile(df: DataFrame, table: str) -> DataFrame:
     """Per declared column: the table's rows, nulls and distinct non-null values.
 
-    One aggregation over the table computes every column at once; distinct counts
-    are exact (strings compared as stored).
+    Rows become (column, value) pairs that are counted map-side, so the exact distinct
+    counts shuffle each value once per task, whatever the number of columns.
     """
     cols = FEED_TABLES[table]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
-    stack = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("nulls"), F.col(f"_d{i}").alias("distinct_values"))
-        for i, c in enumerate(cols)]))
-    return wide.select(F.lit(table).alias("table_name"), F.col("_rows").alias("rows"), stack.alias("_c")) \
-               .select("table_name", "_c.column_name", "rows", "_c.nulls", "_c.distinct_values")
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
+    counts = df.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # A pair that counts nothing keeps the columns of an empty table.
+    none = df.sparkSession.createDataFrame([(c, None, 0) for c in cols], "column_name string, value string, n long")
+    return (counts.unionByName(none).groupBy("column_name")
+                  .agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+                       F.count_distinct("value").alias("distinct_values"))
+                  .select(F.lit(table).alias("table_name"), "column_name", "rows", "nulls", "distinct_values"))

@@ -66,21 +66,18 @@ def _member_rows(feeds: Feeds) -> DataFrame:
 def member_feed_overlap(feeds: Feeds) -> DataFrame:
     """Per customer and craftsman key: feeds it occurs in, distinct source ids, rows.
 
-    Feed sets are gathered with `collect_set`, so a key carried by a large share of
+    Every row is turned into its customer and its craftsman, so the feeds are conformed
+    and grouped once. Feed sets are gathered with `collect_set`, so a key carried by a large share of
     the rows still holds at most the fifteen possible sets of the four feeds.
     """
-    rows = _member_rows(feeds)
-    parts = []
-    for spec in (CUSTOMER, CRAFTSMAN):
-        name, email = spec.keys
-        g = (rows.where(F.col(name).isNotNull() & F.col(email).isNotNull())
-                 .groupBy(F.col(name).alias("member_name"), F.col(email).alias("member_email"))
-                 .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.array_sort("_feeds"))))).alias("feeds"),
-                      F.count_distinct(spec.id_col).alias("source_ids"),
-                      F.count(F.lit(1)).alias("orders")))
-        parts.append(g.select(F.lit(spec.kind).alias("member_kind"), "member_name", "member_email",
-                              "feeds", "source_ids", "orders"))
-    return parts[0].unionByName(parts[1])
+    both = F.array(*[F.struct(F.lit(spec.kind).alias("member_kind"), F.col(spec.keys[0]).alias("member_name"),
+                              F.col(spec.keys[1]).alias("member_email"), F.col(spec.id_col).alias("_id"))
+                     for spec in (CUSTOMER, CRAFTSMAN)])
+    return (_member_rows(feeds).select(F.array_sort("_feeds").alias("_feeds"), F.inline(both))
+            .where(F.col("member_name").isNotNull() & F.col("member_email").isNotNull())
+            .groupBy("member_kind", "member_name", "member_email")
+            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("_feeds")))).alias("feeds"),
+                 F.count_distinct("_id").alias("source_ids"), F.count(F.lit(1)).alias("orders")))
 
 
 def restated_orders(feeds: Feeds) -> DataFrame:

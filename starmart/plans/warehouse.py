@@ -258,7 +258,9 @@ class WarehouseLoad:
         """Look up member ids for the winning rows and upsert the fact."""
         if not self.dims:
             self.members()
-        candidates = lookup_member_ids(self.winners, self.dims)
+        # Materialised once, like the member rows: the upsert reads it for matches and new keys.
+        candidates = (lookup_member_ids(self.winners, self.dims)
+                      .select(*FACT_KEY, *FACT_ATTRS).checkpoint(eager=True))
         snap = upsert(self.current.f_order, candidates, FACT_KEY, FACT_ATTRS, "order_id",
                       self.batch_ts, self.touch)
         self.written[FACT] = self.store.write(FACT, snap.select(*FACT_SCHEMA.fieldNames()))
