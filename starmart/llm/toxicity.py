@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.text import byte_grams, text_chunks
-from starmart.session import stored
+from starmart.session import broadcast_if_small, stored
 
 GRAM = 5
 SLOTS = 1 << 18
@@ -141,4 +141,4 @@ def labelled(documents: DataFrame, labels: DataFrame, label: str = "toxic") -> D
     """(doc_id, text, label) for all documents; a document with contradicting labels has none."""
     known = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
         F.when(F.min(label) == F.max(label), F.min(label)).alias("label"))
-    return documents.select("doc_id", "text").join(stored(known, "labels"), "doc_id", "left")
+    return documents.select("doc_id", "text").join(broadcast_if_small(stored(known, "labels"), 12), "doc_id", "left")
