@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from starmart.operators.checks import mart_violations
 from starmart.operators.ids import assign_ids
-from starmart.plans import analytics, approximate, audits, export, identity, models
+from starmart.plans import analytics, approximate, audits, export, history, identity, lineage, models
 from starmart.plans.refresh import read_log, read_mart, refresh_mart, setup_mart
 from starmart.plans.report import customer_report as build_customer_report
 from starmart.plans.report import latest_month, report_rows, to_mart_types
@@ -27,9 +27,9 @@ from starmart.plans.warehouse import (
     open_warehouse, order_details as build_order_details, read_rejects,
 )
 from starmart.schemas import CONFORMED_SCHEMA, FACT_BUSINESS_KEY, FEED_TABLES, MART_COLS, MEMBERS
-from starmart.session import new_work_root
+from starmart.session import new_work_root, stored
 from starmart.sources import feeds as feed_ops
-from starmart.sources.feeds import read_feeds
+from starmart.sources.feeds import Feeds, read_feeds
 from starmart.sources.store import TableStore
 from starmart.streaming.dedup import REVENUE, start_dedup, start_monthly_revenue
 from starmart.streaming.sources import stream_table
@@ -237,17 +237,33 @@ def load_and_refresh_entry(spark, sf_dir) -> DataFrame:
     return read_mart(marts)
 
 
+def load_and_refresh(spark, feeds: Feeds, root: str, batch_ts) -> DataFrame:
+    """Load the feeds into the lasting warehouse under `root` and refresh its mart.
+
+    The first run creates both. Run it again with a later stamp whenever the feeds change: ids
+    are kept and only changed customers recomputed. What a stopped run left undone, the next
+    one does. Returns per table the rows that this run inserted and updated; they are counted
+    only when the result is read.
+    """
+    dwh, marts = TableStore(spark, f"{root}/dwh"), TableStore(spark, f"{root}/marts")
+    before, mart_before = open_warehouse(dwh), read_mart(marts)
+    warehouse = load_warehouse(spark, feeds, dwh, batch_ts)
+    refresh_mart(warehouse, marts, batch_ts)
+    return history.run_log(before, warehouse, mart_before, read_mart(marts))
+
+
+def publish_marts(spark, root: str) -> list[str]:
+    """Publish the months in which the mart under `root` changed since the last time; returns them."""
+    return export.publish_by_month(read_mart(TableStore(spark, f"{root}/marts")), TableStore(spark, f"{root}/published"))
+
+
 def update_marts(spark, feed_dir: str, root: str, batch_ts) -> list[str]:
     """Bring the lasting warehouse, mart and publication under `root` up to date with the feeds.
 
-    Run it again with a later stamp whenever the feeds change: ids are kept, only changed
-    customers are recomputed and only changed months published. What a stopped run left
-    undone, the next one does. Returns the published months.
+    See `load_and_refresh`. Returns the published months.
     """
-    warehouse = load_warehouse(spark, read_feeds(spark, feed_dir), TableStore(spark, f"{root}/dwh"), batch_ts)
-    marts = TableStore(spark, f"{root}/marts")
-    refresh_mart(warehouse, marts, batch_ts)
-    return export.publish_by_month(read_mart(marts), TableStore(spark, f"{root}/published"))
+    load_and_refresh(spark, read_feeds(spark, feed_dir), root, batch_ts)
+    return publish_marts(spark, root)
 
 
 def mart_load_log(spark, sf_dir) -> DataFrame:
@@ -350,6 +366,12 @@ def load_reconciliation(spark, sf_dir) -> DataFrame:
     return audits.load_reconciliation(s.feeds, s.staged, s.warehouse)
 
 
+def source_order_trace(spark, sf_dir) -> DataFrame:
+    """Every source order with its fact rows, or the reason why the warehouse does not show it."""
+    s = shared_load(spark, sf_dir)
+    return lineage.source_order_trace(s.feeds, stored(lineage.order_crosswalk(s.feeds, s.warehouse), "crosswalk"))
+
+
 def warehouse_rejects(spark, sf_dir) -> DataFrame:
     """Rejected rows written by the load, with their reason."""
     s = shared_load(spark, sf_dir)
