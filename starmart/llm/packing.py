@@ -51,15 +51,14 @@ def packed_batches(documents: DataFrame, buckets: int = 16, batch_tokens: int =
     batch, slot, text) for every row: the padded length, a batch number that is unique
     in the result, the place in the batch, and the whole text. Documents longer than
     the budget have a batch of their own; null and empty texts have no tokens and go to
-    the bucket of the shortest ones. `documents` must come from storage, so that
-    reading it twice gives the rows in the same partitions.
+    the bucket of the shortest ones. The rows are stored once together with their
+    numbers, since reading `documents` again may give other partitions and numbers.
     """
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
-                            F.col(text_col).alias("text"))
     n_tokens = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")).cast("long")
     step = F.expr(f"shiftleft(1L, greatest(0, length(bin(n_tokens)) - {PRECISION}))")
-    sizes = stored(rows.select("row", "doc_id", n_tokens.alias("n_tokens"))
-                       .withColumn("rounded", (F.ceil(F.col("n_tokens") / step) * step).cast("long")), "token-counts")
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
+                                   F.col(text_col).alias("text")).withColumn("n_tokens", n_tokens), "numbered-texts")
+    sizes = rows.select("row", "n_tokens", (F.ceil(F.col("n_tokens") / step) * step).cast("long").alias("rounded"))
     histogram = sizes.groupBy("rounded").count().orderBy("rounded").toArrow()
     bounds = bucket_lengths(histogram["rounded"].to_numpy(), histogram["count"].to_numpy(), buckets)
     bucket = F.lit(bounds[-1] if bounds else 0).cast("long")
@@ -69,7 +68,7 @@ def packed_batches(documents: DataFrame, buckets: int = 16, batch_tokens: int =
     per_batch = F.greatest(F.lit(1).cast("long"), F.floor(F.lit(batch_tokens) / F.greatest(F.lit(1), F.col("bucket_tokens"))))
     # Batches of the k-th bucket are numbered k, k + buckets, k + 2 * buckets...
     rank = F.array_position(F.array(*[F.lit(b).cast("long") for b in bounds or [0]]), F.col("bucket_tokens")) - 1
-    placed = placed.select("row", "n_tokens", "bucket_tokens",
+    placed = placed.select("row", "bucket_tokens",
                            (F.floor(F.col("position") / per_batch) * max(1, len(bounds)) + rank).alias("batch"),
                            (F.col("position") % per_batch).cast("int").alias("slot"))
     return (rows.join(broadcast_if_small(placed, 40), "row")

@@ -67,6 +67,20 @@ def test_batches_hold_every_document_within_the_budget(documents, odd_texts):
     assert packed_batches(documents([]).limit(0)).count() == 0
 
 
+def test_batches_hold_every_document_when_partitions_change(spark, documents, odd_texts, tmp_path):
+    documents(odd_texts).repartition(8).write.parquet(f"{tmp_path}/documents")
+    partitions = "spark.sql.files.minPartitionNum"
+    try:
+        spark.conf.set(partitions, 1)
+        packed = packed_batches(spark.read.parquet(f"{tmp_path}/documents"))
+        spark.conf.set(partitions, 8)
+        rows = packed.collect()
+    finally:
+        spark.conf.unset(partitions)
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate(odd_texts)) and len(rows) == len(odd_texts)
+    assert all(r.n_tokens == len((r.text or "").split()) for r in rows)
+
+
 def test_shards_are_equal_and_numbered(documents):
     texts = ["word " * (1 + i % 50) + str(i) for i in range(2000)] + ["copy " * 9] * 1000 + [None, ""]
     rows = balanced_shards(documents(texts), shards=8).toPandas()
