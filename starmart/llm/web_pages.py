@@ -1,9 +1,9 @@
 """Main text of web pages, by deducing the template that the pages of a host share.
 
 Tokens are a page's elements, each named by its path from the root, and its text
-blocks. A token's occurrence vector says how often it occurs on each page of the host;
-the sum of page hashes times occurrences identifies the vector, so it can be gathered
-map-side however many pages a host has. Tokens with equal vectors form a class. Classes
+blocks. A token's occurrence vector says how often it occurs on each different page of
+the host; the sum of page hashes times occurrences identifies the vector, so it can be
+gathered map-side however many pages a host has. Tokens with equal vectors form a class. Classes
 whose tokens occur once on most pages are the template: nested by their paths, its
 elements enclose the slots that each page fills, and its text blocks are boilerplate.
 The main slot is the innermost template element that holds most of the text. An
@@ -106,13 +106,16 @@ def _is_main(path: str) -> bool:
 
 
 def _tokens(pages: DataFrame) -> DataFrame:
-    """(host, token, pages, times, vector, chars): every element path and text block of a host, over all its pages."""
+    """(host, token, pages, times, vector, chars): every element path and text block of a host, over its different pages.
+
+    Pages of a host with equal readable text count as one: what copies share is no template.
+    """
     def run(batches):
         for batch in batches:
-            found = {}
-            for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            hashes, found = [], []
+            for page in batch.column(1).to_pylist():
                 blocks, paths = text_blocks(page)
-                here = {}
+                here = {"": [1, 0]}
                 for path in paths:
                     here.setdefault(path, [0, 0])[0] += 1
                 for path, text in blocks:
@@ -121,25 +124,23 @@ def _tokens(pages: DataFrame) -> DataFrame:
                         if path in here:
                             here[path][1] += len(text)
                         path = path.rpartition("/")[0]
-                mark = xxhash.xxh32_intdigest(page) >> 8
-                for token, (times, chars) in [*here.items(), ("", (1, 0))]:
-                    sums = found.setdefault((host, token), [0, 0, 0, 0])
-                    for i, x in enumerate((1, times, times * mark, chars)):
-                        sums[i] += x
-            hosts, tokens = zip(*found) if found else ((), ())
-            columns = zip(*found.values()) if found else ((),) * 4
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(tokens, pa.string()),
-                                              *(pa.array(c, pa.int64()) for c in columns)],
-                                             ["host", "token", "pages", "times", "vector", "chars"])
-    sums = [F.sum(c).alias(c) for c in ("pages", "times", "vector", "chars")]
-    return (pages.select("host", "html").mapInArrow(run, "host string, token string, pages long, times long, vector long, chars long")
-                 .groupBy("host", "token").agg(*sums))
+                hashes.append(xxhash.xxh64_intdigest("\n".join(text for _, text in blocks)) >> 1)
+                found.append([{"token": token, "times": times, "chars": chars} for token, (times, chars) in here.items()])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(hashes, pa.int64()), pa.array(found, kind)], ["host", "page", "tokens"])
+    kind = pa.list_(pa.struct([("token", pa.string()), ("times", pa.int64()), ("chars", pa.int64())]))
+    different = (pages.select("host", "html")
+                      .mapInArrow(run, "host string, page long, tokens array<struct<token: string, times: long, chars: long>>")
+                      .groupBy("host", "page").agg(F.min("tokens").alias("tokens")))
+    return (different.select("host", "page", F.inline("tokens")).groupBy("host", "token")
+                     .agg(F.count(F.lit(1)).alias("pages"), F.sum("times").alias("times"),
+                          F.sum(F.col("times") * F.shiftright("page", 39)).alias("vector"), F.sum("chars").alias("chars")))
 
 
 def deduce_templates(pages: DataFrame, least_pages: int = 4) -> DataFrame:
     """(host, main, boilerplate): the path of the main slot, or null, and hashes of the template's text blocks.
 
-    `pages` has host and html. Hosts with fewer than `least_pages` pages show no template.
+    `pages` has host and html. Hosts with fewer than `least_pages` different pages show no template.
     """
     tokens = stored(_tokens(pages), "page-tokens")
     whole = tokens.where("token = ''").select("host", F.col("pages").alias("all_pages"))

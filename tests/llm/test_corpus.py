@@ -124,6 +124,17 @@ def test_pages_without_an_article_use_the_template(spark):
     assert [r.text for r in rows] == [f"Title {i} & more\n\nFirst line {i} bold\n\nSecond {i}" for i in range(6)] + ["", "", "a\n\nb c"]
 
 
+def test_repeated_pages_keep_their_text(spark):
+    copy = "<html><head><!-- {0} --></head><body><div id=story><h1>Title</h1><p>First<p>Second</div></body></html>"
+    pages = [(i, f"http://copies.org/{i}", copy.format(i)) for i in range(6)]
+    # Copies on most pages of a host that has other pages too.
+    pages += [(6 + i, f"http://most.org/{i}", copy.format(0)) for i in range(9)]
+    pages += [(15 + i, f"http://most.org/other/{i}", PAGE.format(i)) for i in range(5)]
+    rows = main_texts(spark.createDataFrame(pages, "page_id int, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in rows[:15]] == ["Title\n\nFirst\n\nSecond"] * 15
+    assert [r.text for r in rows[15:]] == [f"Title {i} & more\n\nFirst line {i} bold\n\nSecond {i}" for i in range(5)]
+
+
 def test_broken_markup():
     assert text_blocks("</p>a<div b<p>c")[0] and text_blocks("<" * 5000) and text_blocks("<a href='" * 2000)
     assert [t for _, t in text_blocks("<p>1 < 2 &lt; 3<li>x<script>never closed")[0]] == ["1 < 2 < 3", "x"]
