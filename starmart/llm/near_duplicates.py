@@ -5,9 +5,10 @@
    the smallest id goes on, so thousands of copies cost no more than one.
 2. Bands of registers put similar sets into common buckets. Each bucket compares its
    members with its smallest one by the likelihood of their sketches. Members far from
-   it are compared with each other in the next step, so the buckets' pairs are covered
-   without being listed. By the triangle inequality of the Jaccard distance, two linked
-   sets are either both near the smallest member or both among the far ones.
+   it are compared with each other in the next step, in blocks of bounded size, so the
+   buckets' pairs are covered without being listed. By the triangle inequality of the
+   Jaccard distance, two linked sets are either both near the smallest member or both
+   among the far ones.
 3. What hangs together by these estimates forms a candidate group. Within a group, full
    sets confirm links between documents that are not yet connected; blocks of bounded
    size keep a very large group out of a single task.
@@ -29,7 +30,7 @@ from starmart.llm.text import NOT_SPACE, mix, shingles, text_chunks, words
 from starmart.operators.components import linked_components
 from starmart.session import broadcast_if_small, stored
 
-#: Documents of one candidate group that a task compares with as many others at most.
+#: Documents of one bucket or candidate group that a task compares with as many others at most.
 BLOCK = 1024
 
 #: Estimates of similarity stray by 0.024 on average; this is more than five times that.
@@ -94,8 +95,15 @@ class _Groups:
         self.label[self.label == self.label[b]] = self.label[a]
 
 
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """`members` (rep, blocks...) dealt to pairs of blocks (low, high), so that any two members of a group meet in one."""
+    own = F.pmod(F.xxhash64("rep"), F.col("blocks"))
+    return (members.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+                   .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
+
+
 def _far_links(least: float):
-    """For the far members of one bucket: links that connect all whose sketches are similar enough."""
+    """For far members of one bucket that meet in a pair of blocks: links that connect all whose sketches are similar enough."""
     def run(table: pa.Table) -> pa.Table:
         ids, sketches, sizes = table["rep"].to_numpy(), _unpack(table["sketch"]), table["n_shingles"].to_numpy()
         groups, links = _Groups(len(ids)), []
@@ -126,9 +134,11 @@ def _candidate_groups(classes: DataFrame, threshold: float) -> DataFrame:
     # A set linked to one at least this near is itself within `reach` of the hub.
     reach = 2 * threshold - 1 - MARGIN / 2
     far = (shared.join(likely.where(F.col("likely") < reach + 1 - threshold + MARGIN / 2), ["rep", "hub"])
-                 .join(classes.select("rep", "sketch", "n_shingles"), "rep")
-                 .select("bucket", "rep", "sketch", "n_shingles"))
-    links = far.groupBy("bucket").applyInArrow(_far_links(threshold - MARGIN), "a long, b long")
+                 .select("bucket", "rep"))
+    sizes = far.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    blocks = (_block_pairs(far.join(sizes, "bucket")).join(classes.select("rep", "sketch", "n_shingles"), "rep")
+              .select("bucket", "low", "high", "rep", "sketch", "n_shingles"))
+    links = blocks.groupBy("bucket", "low", "high").applyInArrow(_far_links(threshold - MARGIN), "a long, b long")
     near = likely.where(F.col("likely") >= reach).select(F.col("rep").alias("a"), F.col("hub").alias("b"))
     return linked_components(near.unionByName(links)).select(F.col("node").alias("rep"),
                                                              F.col("component").alias("group"))
@@ -200,11 +210,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     sizes = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     members = stored(groups.join(sizes, "group").select(F.col("rep").alias("doc_id"), "group", "blocks"), "groups")
     sets = _full_sets(texts.join(broadcast_if_small(members, 24), "doc_id").select("doc_id", "text", "group", "blocks"), shingle_words)
-    own = F.pmod(F.xxhash64("rep"), F.col("blocks"))
-    blocks = (sets.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-                  .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
-    links = (blocks.select("group", "low", "high", "rep", "sketch", "shingles")
-                   .groupBy("group", "low", "high").applyInArrow(_confirmed(percent), "a long, b long"))
+    links = (_block_pairs(sets).select("group", "low", "high", "rep", "sketch", "shingles")
+                               .groupBy("group", "low", "high").applyInArrow(_confirmed(percent), "a long, b long"))
     same_set = (usable.join(classes, ["set_key", "n_shingles"]).where("doc_id <> rep")
                       .select(F.col("doc_id").alias("a"), F.col("rep").alias("b")))
     found = linked_components(links.unionByName(same_set))

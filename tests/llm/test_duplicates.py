@@ -94,3 +94,22 @@ def test_contamination_equals_a_search_for_all_windows(spark, documents, odd_tex
     assert [tuple(r) for r in contamination(documents(odd_texts), benchmark).orderBy("doc_id").collect()] == expected
     assert contamination(documents(odd_texts), benchmark.limit(0)).where(F.col("n_hit") > 0).count() == 0
     assert contamination(documents([]).limit(0), benchmark).count() == 0
+
+
+def test_documents_with_common_boilerplate_meet_in_blocks(documents, lower, monkeypatch):
+    common = " ".join(f"common{i}" for i in range(300))
+    texts = [common + "".join(f" own{i}x{j}" for j in range(70)) for i in range(120)]
+    texts += [text + " more" for text in texts[50:60]]
+    far_links = nd._far_links
+
+    def bounded(least):
+        run = far_links(least)
+
+        def check(table):
+            assert table.num_rows <= 60
+            return run(table)
+        return check
+    monkeypatch.setattr(nd, "BLOCK", 10)
+    monkeypatch.setattr(nd, "_far_links", bounded)
+    rows = near_duplicates(documents(texts)).orderBy("doc_id").collect()
+    assert [tuple(r) for r in rows] == expected_groups(texts, 5, lower)
