@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,11 @@ from starmart.llm.decontamination import contamination
 from starmart.llm.languages import detect_languages, fit_languages
 from starmart.llm.near_duplicates import near_duplicates
 from starmart.llm.packing import packed_batches
+from starmart.llm.periodic_runs import collapse_runs
 from starmart.llm.repeated_passages import without_repeats
 from starmart.llm.sharding import balanced_shards
+from starmart.llm.token_alignment import add_rare_links, align_tokens, link_counts
+from starmart.llm.tokenizers import TokenizerFile
 from starmart.llm.toxicity import fit_toxicity, labelled, toxicity_scores
 from starmart.llm.url_rules import Rule, judge_urls
 from starmart.llm.web_pages import main_texts
@@ -86,3 +91,32 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return (main_texts(_table(spark, folder, "pages").select("page_id", "url", "html"))
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
+
+
+def periodic_run_digests(documents: DataFrame) -> DataFrame:
+    """Per document the number of its periodic runs, the longest one, and hashes of all runs and of the collapsed text."""
+    found = collapse_runs(documents.select("doc_id", "text"))
+    # The longest run; of several the first, then the one with the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"),
+                                                                 (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.withColumn("longest", longest)
+                 .select("given.doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+                         (-F.col("longest.period")).alias("period"),
+                         F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+                         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("kept", 256).alias("collapsed_sha256")))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document, how the tokens of a byte-level and of a piece vocabulary match.
+
+    `tokenizers` is the folder of the vocabulary files, by default the one that TOKENIZER_DIR names.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = [TokenizerFile.read(f"{tokenizers}/{name}") for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    counts = link_counts(documents, *files)
+    digest = F.when(F.col("n_links") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = align_tokens(documents, *files, counts).select(
+        "given.doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum", digest, "rare")
+    return add_rare_links(aligned, counts)

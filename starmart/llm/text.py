@@ -32,6 +32,9 @@ def _byte_values() -> np.ndarray:
 
 BYTE_VALUES = _byte_values()
 
+#: The same with a value of its own for every byte.
+EXACT_BYTE_VALUES = np.append(BYTE_VALUES[:65], [*(BYTE_VALUES[65:91] ^ _U(1 << 40)), *BYTE_VALUES[91:]])
+
 #: Letters and digits: 0-9, A-Z, a-z and every character beyond ASCII.
 ALNUM = np.zeros(256, bool)
 ALNUM[48:58] = ALNUM[65:91] = ALNUM[97:123] = ALNUM[128:] = True
@@ -92,10 +95,13 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> t
     return np.flatnonzero(start), np.flatnonzero(end) + 1
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte spans, ASCII case folded: differences of one running polynomial."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
+    """64-bit hashes of byte spans: differences of one running polynomial over the bytes' `values`.
+
+    By default ASCII case is folded.
+    """
     running = np.zeros(len(data) + 1, np.uint64)
-    np.multiply(BYTE_VALUES[data], _power_table("up", _BASE, len(data))[:len(data)], out=running[1:])
+    np.multiply(values[data], _power_table("up", _BASE, len(data))[:len(data)], out=running[1:])
     np.cumsum(running, out=running)
     return mix((running[ends] - running[starts]) * _power_table("down", _BASE_INVERSE, len(data) + 1)[starts])
 
