@@ -12,6 +12,7 @@ from starmart.llm.languages import detect_languages, fit_languages
 from starmart.llm.near_duplicates import near_duplicates
 from starmart.llm.packing import packed_batches
 from starmart.llm.periodic_runs import collapse_runs
+from starmart.llm.personal_data import KINDS, find_personal_data
 from starmart.llm.repeated_passages import without_repeats
 from starmart.llm.sharding import balanced_shards
 from starmart.llm.token_alignment import add_rare_links, align_tokens, link_counts
@@ -120,3 +121,12 @@ def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None
     aligned = align_tokens(documents, *files, counts).select(
         "given.doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum", digest, "rare")
     return add_rare_links(aligned, counts)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the plainly written identifiers by kind, and the places of these and of disguised ones."""
+    found = find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    plain = F.filter("spans", lambda s: ~s["disguised"])
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(places(plain), 256).alias("base_sha256"), places("spans").alias("spans"))
