@@ -6,10 +6,10 @@ code generation; nothing calls back into Python.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schemas import KNOWN_STATUSES
@@ -37,17 +37,28 @@ def days_to_complete(completed, created) -> Column:
 
 
 def stamp(value) -> Column:
-    """A load stamp literal, read in the session time zone."""
-    return F.to_timestamp(F.lit(stamp_text(value)))
+    """A load stamp literal; without a UTC offset it is read in the session time zone."""
+    return F.to_timestamp(F.lit(_as_datetime(value).isoformat(" ")))
 
 
-def stamp_text(value) -> str:
-    """A load stamp as text with microseconds, so that texts sort as the stamps do."""
+def _as_datetime(value) -> datetime:
     if not isinstance(value, date):
-        value = datetime.fromisoformat(str(value))
-    elif not isinstance(value, datetime):
-        value = datetime(value.year, value.month, value.day)
-    return value.strftime("%Y-%m-%d %H:%M:%S.%f") + (value.isoformat()[-6:] if value.tzinfo else "")
+        return datetime.fromisoformat(str(value))
+    return value if isinstance(value, datetime) else datetime(value.year, value.month, value.day)
+
+
+def stamp_text(value) -> str:
+    """A load stamp in UTC with microseconds, so that texts sort as the stamps do, whatever offsets they were given with."""
+    value = _as_datetime(value)
+    if value.tzinfo is None:
+        session = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+        return utc_text(session.sql("SELECT unix_micros(to_timestamp(:value))", {"value": value.isoformat(" ")}).first()[0])
+    return value.astimezone(timezone.utc).isoformat(" ", "microseconds")
+
+
+def utc_text(micros: int) -> str:
+    """Microseconds since 1970 as `stamp_text` writes them."""
+    return (datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)).isoformat(" ", "microseconds")
 
 
 def customer_expenses(price_sum, dtype: str = "decimal(15,2)") -> Column:

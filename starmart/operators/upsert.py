@@ -1,7 +1,7 @@
 """Keyed upsert of a table snapshot: update matches, insert the rest, delete nothing.
 
 Parquet has no MERGE, so the next snapshot is computed from the current one and
-the incoming rows with one full outer join on the key. Presence flags, not
+the incoming rows with one join on the key. Presence flags, not
 `coalesce`, decide which side a value comes from, so an update can set a value
 back to null. Matched rows keep their id; new rows get fresh ids above the largest
 one in use.
@@ -20,13 +20,14 @@ TOUCH_ALWAYS = "always"
 
 
 def upsert(target: DataFrame, source: DataFrame, keys, attrs, id_col: str, batch_ts,
-           touch: str = TOUCH_CHANGED, id_order=None, stamp_col: str | None = "load_dttm") -> DataFrame:
+           touch: str = TOUCH_CHANGED, id_order=None, stamp_col: str | None = "load_dttm",
+           last_id: int | None = None) -> DataFrame:
     """Next snapshot of `target` after merging `source` (one row per key) into it.
 
     A matched row takes the source's attributes and keeps its id. Its stamp moves
     to `batch_ts` when an attribute differs, nulls compared as values
     (touch='changed'), or on every match (touch='always'). New keys get ids in the
-    order of `id_order` (default: the key), starting above the largest existing id.
+    order of `id_order` (default: the key), starting above `last_id` (default: the largest existing id).
     Adds a boolean `_restamped` column: True for rows inserted or restamped.
 
     Existing rows come from one left join of the target with the source; new keys
@@ -56,5 +57,5 @@ def upsert(target: DataFrame, source: DataFrame, keys, attrs, id_col: str, batch
     if stamp_col:
         fresh = fresh.withColumn(stamp_col, stamp(batch_ts))
     fresh = fresh.withColumn("_restamped", F.lit(True))
-    numbered = assign_ids(fresh, id_order or keys, id_col, above=target)
+    numbered = assign_ids(fresh, id_order or keys, id_col, last_id or 0, above=target if last_id is None else None)
     return kept.unionByName(numbered.select(*kept.columns))

@@ -6,7 +6,8 @@ version; the final commit makes them current together:
 1. stage   - conform and consolidate the feeds once, and write the result;
 2. members - per dimension, one row per business key, upserted with stable ids;
 3. fact    - one candidate per fact key, member ids looked up, upserted;
-4. commit  - the new versions become the warehouse, with the batch's rejects.
+4. commit  - the new versions become the warehouse, with the batch's rejects and a record
+             of what the load changed.
 
 A run that stops before the commit changes nothing readers see, and rerunning it
 recomputes the same ids from the same committed state.
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import days_to_complete, month_label, stamp_text
 from starmart.operators.upsert import TOUCH_CHANGED, upsert
+from starmart.plans.changes import TOUCHED, TOUCHED_SCHEMA, changes_table, write_changes, write_touched
 from starmart.schemas import (
     CONFORMED_COLS, CONFORMED_SCHEMA, FACT_ATTRS, FACT_BUSINESS_KEY, FACT_KEY,
     FACT_SCHEMA, MEMBERS, REJECT_SCHEMA, REQUIRED_FOR_FACT, MemberSpec, dimension_schema,
@@ -43,12 +45,13 @@ class KeyConflict(ValueError):
 
 @dataclass
 class Warehouse:
-    """The committed star schema: three dimensions and the order fact."""
+    """The committed star schema: three dimensions and the order fact, and the customers that each load touched."""
 
     d_craftsman: DataFrame
     d_product: DataFrame
     d_customer: DataFrame
     f_order: DataFrame
+    touched: DataFrame | None = None
 
     def dim(self, spec: MemberSpec) -> DataFrame:
         return getattr(self, spec.table)
@@ -57,7 +60,9 @@ class Warehouse:
 def open_warehouse(store: TableStore, manifest: Manifest | None = None) -> Warehouse:
     m = manifest or store.manifest()
     dims = {spec.table: store.read(spec.table, dimension_schema(spec), m) for spec in MEMBERS}
-    return Warehouse(f_order=store.read(FACT, FACT_SCHEMA, m), **dims)
+    # Stores that were last loaded before customers were recorded have no list of them.
+    touched = store.read(TOUCHED, TOUCHED_SCHEMA, m) if TOUCHED in m.tables or not m.tables else None
+    return Warehouse(f_order=store.read(FACT, FACT_SCHEMA, m), touched=touched, **dims)
 
 
 # -- row-level rules -------------------------------------------------------------
@@ -226,7 +231,11 @@ class WarehouseLoad:
         incoming = members(self.staged, spec).checkpoint(eager=True)
         snap = upsert(self.current.dim(spec), incoming, spec.keys, spec.attrs,
                       spec.id_col, self.batch_ts, self.touch)
-        return self.store.write(spec.table, snap.select(*spec.columns))
+        path = self.store.write(spec.table, snap.select(*spec.columns))
+        after = self.spark.read.schema(dimension_schema(spec)).parquet(path)
+        self.written[changes_table(spec.table)] = write_changes(
+            self.store, self.base, self.current.dim(spec), after, spec.table, self.batch_ts)
+        return path
 
     def _fact_side(self) -> tuple:
         """Group the accepted rows by fact key once; derive winners and rejects from it."""
@@ -264,7 +273,11 @@ class WarehouseLoad:
         snap = upsert(self.current.f_order, candidates, FACT_KEY, FACT_ATTRS, "order_id",
                       self.batch_ts, self.touch)
         self.written[FACT] = self.store.write(FACT, snap.select(*FACT_SCHEMA.fieldNames()))
-        return self.spark.read.schema(FACT_SCHEMA).parquet(self.written[FACT])
+        after = self.spark.read.schema(FACT_SCHEMA).parquet(self.written[FACT])
+        self.written |= _concurrently({
+            changes_table(FACT): lambda: write_changes(self.store, self.base, self.current.f_order, after, FACT, self.batch_ts),
+            TOUCHED: lambda: write_touched(self.store, self.base, after, self.written, self.batch_ts)})
+        return after
 
     def commit(self) -> Manifest:
         if FACT not in self.written:

@@ -39,8 +39,10 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if not fs.rename(tmp, p):
-        raise RuntimeError(f"could not publish {path}: another run committed first")
+    # Local file systems would replace an existing file.
+    if fs.exists(p) or not fs.rename(tmp, p):
+        fs.delete(tmp, False)
+        raise StoreChanged(f"could not publish {path}: another run committed first")
 
 
 def _read_text(spark: SparkSession, path: str) -> str:
@@ -66,6 +68,10 @@ def _list(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
+class StoreChanged(RuntimeError):
+    """Another run committed after this one had read the store; nothing was made current."""
+
+
 @dataclass
 class Manifest:
     seq: int
@@ -96,6 +102,17 @@ class TableStore:
                 out.append(Manifest(seq=doc["seq"], tables=doc["tables"], meta=doc.get("meta", {})))
         return out
 
+    def find(self, key: str, value) -> Manifest:
+        """The last manifest whose `meta` has this value; fails if there is none."""
+        for m in reversed(self.history()):
+            if m.meta.get(key) == value:
+                return m
+        raise ValueError(f"no committed load has the {key} {value}")
+
+    def folders(self, path: str) -> dict[str, str]:
+        """The folders of a table version written with one partition column, by its value."""
+        return {name.partition("=")[2]: f"{path}/{name}" for name in _list(self.spark, path) if "=" in name}
+
     def has(self, name: str) -> bool:
         return name in self.manifest().tables
 
@@ -109,17 +126,21 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def unfinished(self) -> dict[str, list[str]]:
-        """Folders written by runs that never committed, per table."""
-        named = set()
-        for m in self.history():
-            for v in m.tables.values():
-                named.update(v if isinstance(v, list) else [v])
+        """Folders that runs wrote after the last commit without committing, per table.
+
+        Their names begin with the time, so the current manifest tells which are later.
+        """
+        last = {}
+        for table, paths in self.manifest().tables.items():
+            for path in paths if isinstance(paths, list) else [paths]:
+                version = path.removeprefix(f"{self.root}/{table}/").partition("/")[0]
+                last[table] = max(version, last.get(table, ""))
         out = {}
         for table in _list(self.spark, self.root):
             if table.startswith("_"):
                 continue
             stray = [f"{self.root}/{table}/{v}" for v in _list(self.spark, f"{self.root}/{table}")
-                     if not v.startswith((".", "_")) and f"{self.root}/{table}/{v}" not in named]
+                     if not v.startswith((".", "_")) and v > last.get(table, "")]
             if stray:
                 out[table] = stray
         return out
@@ -148,7 +169,7 @@ class TableStore:
         """
         current = self.manifest()
         if base is not None and current.seq != base.seq:
-            raise RuntimeError("the store changed while this run was working; rerun it")
+            raise StoreChanged("the store changed while this run was working; rerun it")
         merged = dict(current.tables)
         merged.update(tables)
         m = Manifest(seq=current.seq + 1, tables=merged, meta=meta or {})
