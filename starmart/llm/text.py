@@ -154,8 +154,8 @@ def _folded() -> np.ndarray:
 _FOLDED = _folded()
 
 
-def byte_grams(data: np.ndarray, offsets: np.ndarray, length: int, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """Slots (below `slots`, a power of two) of all runs of `length` bytes, and each document's offsets.
+def byte_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """All runs of `length` bytes, eight at most, as numbers, and each document's offsets.
 
     A-Z are lower-cased, all that is no letter, digit or character beyond ASCII is a
     blank. Runs don't cross documents, so shorter texts have none.
@@ -165,9 +165,14 @@ def byte_grams(data: np.ndarray, offsets: np.ndarray, length: int, slots: int) -
     code = np.zeros(n, np.uint64)
     for i in range(length):
         code = (code << _U(8)) | folded[i:i + n]
-    code = (code * _BASE) >> _U(64 - slots.bit_length() + 1)
     inside = np.ones(n, bool)
     across = (offsets[1:-1, None] - np.arange(1, length)).ravel()
     inside[across[(across >= 0) & (across < n)]] = False
     ends = np.concatenate([[0], np.cumsum(inside)])[np.minimum(offsets, n)]
-    return code[inside].astype(np.int64), ends
+    return code[inside], ends
+
+
+def byte_grams(data: np.ndarray, offsets: np.ndarray, length: int, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same runs hashed to slots below `slots`, a power of two."""
+    code, ends = byte_runs(data, offsets, length)
+    return ((code * _BASE) >> _U(64 - slots.bit_length() + 1)).astype(np.int64), ends

@@ -2,15 +2,20 @@
 
 Insults are inflected and compounded, so expressions are runs of `GRAM` bytes, which
 the forms of a word share. Labelled texts give their counts in toxic and in ordinary
-language. Both classes discount their counts and back off to the same distribution,
-which the whole corpus gives, labelled or not: an expression's share of all kinds of
-places it continues (Kneser-Ney continuation). One that is rare in both classes is
-therefore about as likely in either, and only well-supported differences add up. A
-text's score follows from the difference of its two log-likelihoods, normalised by
-length and calibrated on labelled texts that the counts had left out.
-
-Expressions are counted by hash in a table of fixed size, and what precedes them by 64
-bits per entry, so the model stays small however large the corpus is.
+language. Both classes discount their counts and spread what they took off by the same
+distribution, which the whole corpus gives, labelled or not: an expression's share of all
+kinds of places it continues (Kneser-Ney continuation). So one that is rare in both
+classes is about as likely in either.
+
+Even a toxic text is mostly ordinary language. It is modelled as one of whose expressions
+a small share is toxic, which keeps chance differences of subject or language small and
+lets a few insults count. A text's score follows from the difference of its
+log-likelihoods as a toxic and as an ordinary text, normalised by length and calibrated on
+labelled texts that the counts had left out.
+
+Expressions and what precedes them are counted exactly, in a table that grows with the
+corpus. Scoring sends it to the tasks in parts of bounded size; a score is a sum over all
+parts, so a larger table takes more steps over the texts but no shuffle of them.
 """
 
 from __future__ import annotations
@@ -22,17 +27,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.text import byte_grams, text_chunks
+from starmart.llm.text import byte_runs, text_chunks
 from starmart.session import broadcast_if_small, stored
 
-GRAM = 5
-SLOTS = 1 << 18
+GRAM = 6
+_MASK = (1 << (8 * GRAM)) - 1
 
-#: Taken off every class count, and what the shared distribution gives back to each.
-DISCOUNT, BACKOFF = 0.9, 1.0
+#: Taken off every class count and given back by the shared distribution.
+DISCOUNT = 0.75
 
-#: Log ratios below this (20 times likelier) are chance differences of subject or language and count as 0.
-LEAST_RATIO = 3.0
+#: Share of toxic language in a toxic text.
+TOXIC_SHARE = 0.003
+
+#: Expressions in one broadcast, of twelve bytes each.
+PART = 4 << 20
 
 #: One labelled text in this many is left out of the counts and calibrates the score, up to CALIBRATION of them.
 LEFT_OUT = 5
@@ -41,54 +49,61 @@ CALIBRATION = 50_000
 
 @dataclass
 class ToxicityModel:
-    """`ratios`: log-likelihood ratio of toxic to ordinary language per expression; `weights`: calibration."""
+    """`parts`: sorted expressions with their log-likelihood ratios above `unknown`, that of all others; `weights`: calibration."""
 
-    ratios: np.ndarray
+    parts: list[tuple[np.ndarray, np.ndarray]]
+    unknown: float
     weights: np.ndarray
 
 
-def _expression_counts(texts: DataFrame) -> DataFrame:
-    """(slot, toxic, ordinary, before): class counts and kinds of preceding bytes, over all texts."""
+def expression_counts(texts: DataFrame) -> DataFrame:
+    """(expression, toxic, ordinary, places): counts in texts of either label, and the different bytes that precede it in all texts."""
     def run(batches):
-        counts, kinds = np.zeros((2, SLOTS), np.int64), np.zeros(SLOTS * 64, bool)
-        for rows, data, offsets in text_chunks(batches):
-            slots, ends = byte_grams(data, offsets, GRAM, SLOTS)
-            label = np.repeat(rows.column(1).fill_null(-1).to_numpy().astype(np.int8), np.diff(ends))
-            for kind, row in ((1, 0), (0, 1)):
-                counts[row] += np.bincount(slots[label == kind], minlength=SLOTS)
-            # The run one byte earlier stands for that byte, as all others in it are the same.
-            kinds[slots[1:] * 64 + (slots[:-1] * 0x9E3779B1 >> 9) % 64] = True
-        before = np.packbits(kinds, bitorder="little").view(np.uint64)
-        seen = np.flatnonzero(counts.any(0) | (before > 0))
-        for part in np.array_split(seen, max(1, len(seen) // 20_000)):
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[0][part]), pa.array(counts[1][part]),
-                                              pa.array(before[part].view(np.int64))], ["slot", "toxic", "ordinary", "before"])
-    return (texts.mapInArrow(run, "slot long, toxic long, ordinary long, before long").groupBy("slot")
-                 .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), F.bit_or("before").alias("before")))
-
-
-def _ratios(table: pa.Table) -> np.ndarray:
-    counts = np.zeros((2, SLOTS))
-    kinds = np.full(SLOTS, 0.5)
-    slot = table["slot"].to_numpy()
-    counts[0][slot], counts[1][slot] = table["toxic"].to_numpy(), table["ordinary"].to_numpy()
-    bits = np.bitwise_count(table["before"].to_numpy().view(np.uint64)).astype(float)
-    kinds[slot] = -64 * np.log1p(-np.minimum(bits, 63.5) / 64)  # distinct values behind that many set bits
-    shared = kinds / kinds.sum()
-    logs = []
-    for own in counts:
-        # The discounted count and the backed-off one, against what the shared distribution expects.
-        logs.append(np.log((np.maximum(own - DISCOUNT, 0) + BACKOFF) / (shared * own.sum() + BACKOFF)))
-    ratios = logs[0] - logs[1]
-    return np.where(np.abs(ratios) < LEAST_RATIO, 0, ratios).astype(np.float32)
-
-
-def _features(data, offsets, ratios) -> np.ndarray:
-    """Per text: 1, the mean ratio of its expressions, and their sum over the square root of their number."""
-    slots, ends = byte_grams(data, offsets, GRAM, SLOTS)
-    total = np.diff(np.concatenate([[0.0], np.cumsum(ratios[slots], dtype=float)])[ends])
-    n = np.maximum(np.diff(ends), 1)
-    return np.stack([np.ones(len(n)), total / n, total / np.sqrt(n)], 1)
+        for rows, data, offsets in text_chunks(batches, limit=4 << 20):
+            label = rows.column(1).fill_null(-1).to_numpy()
+            # Each expression with the byte before it; the first of a text has none.
+            inner, ends = byte_runs(data, offsets, GRAM + 1)
+            first, first_ends = byte_runs(data, offsets, GRAM)
+            some = np.diff(first_ends) > 0
+            code = np.concatenate([inner, first[first_ends[:-1][some]]])
+            owner = np.concatenate([np.repeat(label, np.diff(ends)), label[some]])
+            kinds, which = np.unique(code, return_inverse=True)
+            toxic, ordinary = (np.bincount(which[owner == y], minlength=len(kinds)) for y in (1, 0))
+            for part in np.array_split(np.arange(len(kinds)), len(kinds) // 100_000 + 1):
+                yield pa.RecordBatch.from_arrays([pa.array(kinds[part].astype(np.int64)), pa.array(toxic[part]), pa.array(ordinary[part])],
+                                                 ["code", "toxic", "ordinary"])
+    sums = [F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")]
+    return (texts.mapInArrow(run, "code long, toxic long, ordinary long").groupBy("code").agg(*sums)
+                 .groupBy(F.col("code").bitwiseAND(F.lit(_MASK)).alias("expression")).agg(*sums, F.count(F.lit(1)).alias("places")))
+
+
+def likelihood_ratios(counts: DataFrame) -> tuple[DataFrame, float]:
+    """(expression, ratio) of toxic to ordinary texts, as logarithms, and the ratio of an expression without any count."""
+    total = counts.agg(F.sum("places").alias("places"), *[f(c).alias(f"{name}_{c}") for c in ("toxic", "ordinary") for name, f in
+                                                         (("all", F.sum), ("kinds", lambda c: F.count_if(F.col(c) > 0)))]).first()
+    if not total.places or not total.all_toxic or not total.all_ordinary:
+        return counts.select("expression", F.lit(0.0).alias("ratio")).limit(0), 0.0
+    spread = {c: DISCOUNT * total[f"kinds_{c}"] / total[f"all_{c}"] for c in ("toxic", "ordinary")}
+
+    def likelihood(c):
+        return F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / total[f"all_{c}"] + spread[c] * F.col("places") / total.places
+    ratio = F.log(1 - TOXIC_SHARE + TOXIC_SHARE * likelihood("toxic") / likelihood("ordinary"))
+    return counts.select("expression", ratio.alias("ratio")), float(np.log(1 - TOXIC_SHARE + TOXIC_SHARE * spread["toxic"] / spread["ordinary"]))
+
+
+def _evidence(data: np.ndarray, offsets: np.ndarray, part: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Per text the sum of its expressions' ratios above the unknown one, and their number."""
+    expressions, ratios = part
+    codes, ends = byte_runs(data, offsets, GRAM)
+    codes = codes.astype(np.int64)
+    at = np.searchsorted(expressions, codes)
+    found = np.where(expressions[np.minimum(at, len(expressions) - 1)] == codes, ratios[np.minimum(at, len(ratios) - 1)], 0) if len(ratios) else 0 * codes
+    return np.diff(np.concatenate([[0.0], np.cumsum(found, dtype=float)])[ends]), np.diff(ends)
+
+
+def _features(total: np.ndarray, n: np.ndarray, unknown: float) -> np.ndarray:
+    """Per text: 1, and the sum of its ratios in hundredths, divided by their spread by chance, which grows with the square root of their number."""
+    return np.stack([np.ones(len(n)), 100 * (total + n * unknown) / np.sqrt(np.maximum(n, 1))], 1)
 
 
 def _calibrated(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -100,21 +115,37 @@ def _calibrated(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
+def _with_evidence(texts: DataFrame, parts: list, finish=None, schema=None) -> DataFrame:
+    """Add what each part knows about the column `_text` to `_evidence`; `finish` turns the last batch's arrays into other columns."""
+    context = texts.sparkSession.sparkContext
+    for i, part in enumerate(parts):
+        shared, last = context.broadcast(part), finish if i == len(parts) - 1 else None
+
+        def run(batches, shared=shared, last=last):
+            for rows, data, offsets in text_chunks(batches, "_text"):
+                total, n = _evidence(data, offsets, shared.value)
+                total += rows.column(0).to_numpy()
+                yield last(rows, total, n) if last else rows.set_column(0, "_evidence", pa.array(total))
+        texts = texts.mapInArrow(run, schema if last else texts.schema)
+    return texts
+
+
 def fit_toxicity(texts: DataFrame) -> ToxicityModel:
     """Learn from (text, label): 1 toxic, 0 ordinary, null for texts that only add to the shared counts."""
-    context = texts.sparkSession.sparkContext
     out = F.pmod(F.xxhash64("text", F.lit(9)), F.lit(LEFT_OUT)) == 0
-    ratios = _ratios(_expression_counts(texts.select("text", F.when(~out, F.col("label")).cast("int").alias("label"))).toArrow())
-    shared = context.broadcast(ratios)
+    counts = stored(expression_counts(texts.select("text", F.when(~out, F.col("label")).cast("int").alias("label"))), "expressions")
+    ratios, unknown = likelihood_ratios(counts)
+    n = ratios.count() // PART + 1
+    parts = []
+    for i in range(n):
+        table = ratios.where(F.pmod(F.xxhash64("expression"), F.lit(n)) == i).toArrow().sort_by("expression")
+        parts.append((table["expression"].to_numpy(), (table["ratio"].to_numpy() - unknown).astype(np.float32)))
 
-    def run(batches):
-        for rows, data, offsets in text_chunks(batches):
-            yield pa.RecordBatch.from_arrays([rows.column(1), *map(pa.array, _features(data, offsets, shared.value).T)],
-                                             ["label", "one", "mean", "sum"])
-    sample = (texts.where(out & F.col("label").isNotNull()).select("text", F.col("label").cast("int").alias("label"))
-                   .mapInArrow(run, "label int, one double, mean double, sum double").limit(CALIBRATION).toArrow())
-    label, *x = (c.to_numpy() for c in sample.columns)
-    return ToxicityModel(ratios, _calibrated(np.stack(x, 1), label) if len(label) else np.zeros(3))
+    def finish(rows, total, n):
+        return pa.RecordBatch.from_arrays([rows.column(2), *map(pa.array, _features(total, n, unknown).T)], ["label", "one", "evidence"])
+    sample = texts.where(out & F.col("label").isNotNull()).select(F.lit(0.0).alias("_evidence"), F.col("text").alias("_text"), F.col("label").cast("int").alias("label"))
+    label, *x = (c.to_numpy() for c in _with_evidence(sample, parts, finish, "label int, one double, evidence double").limit(CALIBRATION).toArrow().columns)
+    return ToxicityModel(parts, unknown, _calibrated(np.stack(x, 1), label) if len(label) else np.zeros(2))
 
 
 def toxicity_scores(documents: DataFrame, model: ToxicityModel, text_col: str = "text", keep_text: bool = False) -> DataFrame:
@@ -124,17 +155,14 @@ def toxicity_scores(documents: DataFrame, model: ToxicityModel, text_col: str =
 
     A text shorter than an expression, null included, gets the score of texts about which nothing is known.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((model.ratios, model.weights))
     others = [c for c in documents.columns if c != "score" and (keep_text or c != text_col)]
+    unknown, weights = model.unknown, model.weights
 
-    def run(batches):
-        ratios, weights = shared.value
-        for rows, data, offsets in text_chunks(batches, text_col):
-            score = 1 / (1 + np.exp(-np.clip(_features(data, offsets, ratios) @ weights, -30, 30)))
-            yield pa.RecordBatch.from_arrays([*(rows.column(rows.schema.get_field_index(c)) for c in others), pa.array(score)],
-                                             [*others, "score"])
-    schema = documents.select(others).schema.add("score", "double")
-    return documents.mapInArrow(run, schema)
+    def finish(rows, total, n):
+        score = 1 / (1 + np.exp(-np.clip(_features(total, n, unknown) @ weights, -30, 30)))
+        return pa.RecordBatch.from_arrays([*rows.columns[2:], pa.array(score)], [*others, "score"])
+    texts = documents.select(F.lit(0.0).alias("_evidence"), F.col(text_col).alias("_text"), *others)
+    return _with_evidence(texts, model.parts, finish, documents.select(others).schema.add("score", "double"))
 
 
 def labelled(documents: DataFrame, labels: DataFrame, label: str = "toxic") -> DataFrame:

@@ -5,12 +5,12 @@ import itertools
 import numpy as np
 import pytest
 
-from starmart.llm import jobs
+from starmart.llm import jobs, toxicity
 from starmart.llm.languages import detect_languages, fit_languages
 from starmart.llm.packing import bucket_lengths, packed_batches
 from starmart.llm.phrases import likeness, with_fingerprint
 from starmart.llm.sharding import balanced_shards
-from starmart.llm.toxicity import fit_toxicity, toxicity_scores
+from starmart.llm.toxicity import expression_counts, fit_toxicity, likelihood_ratios, toxicity_scores
 from starmart.llm.url_rules import Rule, judge_urls
 from starmart.llm.web_pages import main_texts, text_blocks
 
@@ -46,6 +46,44 @@ def test_toxicity_of_unseen_documents(documents):
     assert toxicity_scores(documents(["a"]), fit_toxicity(train.limit(0))).first().score == 0.5
 
 
+def test_kneser_ney_counts_by_hand(documents):
+    """The first text is toxic, the second ordinary, the third has no label."""
+    texts = documents(["scum bag scum b", "a bag scum b", "my scum b"]).withColumn("label", jobs.F.expr("CASE doc_id WHEN 0 THEN 1 WHEN 1 THEN 0 END"))
+    counts = expression_counts(texts.select("text", "label"))
+    name = lambda code: code.to_bytes(toxicity.GRAM, "big").decode()
+    rows = {name(r.expression): (r.toxic, r.ordinary, r.places) for r in counts.collect()}
+    assert rows["scum b"] == (2, 1, 2)  # behind nothing and behind a blank
+    assert rows["bag sc"] == (1, 1, 1) and rows["my scu"] == (0, 0, 1)
+    places = sum(r[2] for r in rows.values())
+    (a, b), (m, n) = [(sum(r[i] for r in rows.values()), sum(r[i] > 0 for r in rows.values())) for i in (0, 1)]
+    assert (a, m) == (10, 7)
+    d, share = toxicity.DISCOUNT, toxicity.TOXIC_SHARE
+    toxic, ordinary = (2 - d) / a + d * b / a * 2 / places, (1 - d) / m + d * n / m * 2 / places
+    ratios, unknown = likelihood_ratios(counts)
+    ratios = {name(r.expression): r.ratio for r in ratios.collect()}
+    assert ratios["scum b"] == pytest.approx(np.log(1 - share + share * toxic / ordinary))
+    assert ratios["my scu"] == pytest.approx(unknown) == pytest.approx(np.log(1 - share + share * (b / a) / (n / m)))
+
+
+def test_a_model_of_many_parts_gives_the_same_scores(documents, odd_texts, monkeypatch):
+    train = documents(odd_texts[:40] * 3).withColumn("label", jobs.F.col("doc_id") % 2)
+    whole = toxicity_scores(documents(odd_texts), fit_toxicity(train)).orderBy("doc_id").collect()
+    monkeypatch.setattr(toxicity, "PART", 2000)
+    model = fit_toxicity(train)
+    assert len(model.parts) > 1
+    parts = toxicity_scores(documents(odd_texts), model).orderBy("doc_id").collect()
+    assert [r.score for r in parts] == pytest.approx([r.score for r in whole])
+
+
+def test_toxicity_of_held_out_documents(spark, data_dir):
+    labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
+    rows = jobs.document_toxicity(spark, f"{data_dir}/sf0.1").where("held_out").join(labels, "doc_id").toPandas()
+    caught = rows.predicted[rows.toxic == 1]
+    assert caught.mean() > 0.5 and rows.predicted[rows.toxic == 0].mean() < 0.01
+    toxic, ordinary = (rows.score[rows.toxic == y].to_numpy() for y in (1, 0))
+    assert (toxic[:, None] > ordinary).mean() > 0.88  # the area under the ROC curve
+
+
 def test_bucket_lengths_pad_least():
     rng = np.random.default_rng(2)
     for _ in range(20):
