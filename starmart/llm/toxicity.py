@@ -40,7 +40,7 @@ DISCOUNT = 0.75
 TOXIC_SHARE = 0.003
 
 #: Expressions in one broadcast, of twelve bytes each.
-PART = 4 << 20
+PART = 2 << 20
 
 #: One labelled text in this many is left out of the counts and calibrates the score, up to CALIBRATION of them.
 LEFT_OUT = 5
@@ -91,14 +91,34 @@ def likelihood_ratios(counts: DataFrame) -> tuple[DataFrame, float]:
     return counts.select("expression", ratio.alias("ratio")), float(np.log(1 - TOXIC_SHARE + TOXIC_SHARE * spread["toxic"] / spread["ordinary"]))
 
 
-def _evidence(data: np.ndarray, offsets: np.ndarray, part: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+class _Ratios:
+    """Ratios by expression: one slot for each hash, and a sorted list of those that found their slot taken."""
+
+    def __init__(self, expressions: np.ndarray, ratios: np.ndarray):
+        self.shift = np.uint64(64 - max(8, len(expressions).bit_length() + 1))
+        slot = self._slot(expressions)
+        self.keys = np.full(1 << (64 - int(self.shift)), -1)
+        self.ratios = np.zeros(len(self.keys), np.float32)
+        self.keys[slot], self.ratios[slot] = expressions, ratios
+        late = self.keys[slot] != expressions
+        self.late, self.late_ratios = np.append(expressions[late], _MASK + 1), np.append(ratios[late], np.float32(0))
+
+    def _slot(self, codes: np.ndarray) -> np.ndarray:
+        return (codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+
+    def of(self, codes: np.ndarray) -> np.ndarray:
+        """The ratio of each code, 0 for unknown ones."""
+        slot = self._slot(codes)
+        found, other = self.ratios[slot], np.flatnonzero(self.keys[slot] != codes)
+        at = np.searchsorted(self.late, codes[other])
+        found[other] = np.where(self.late[at] == codes[other], self.late_ratios[at], 0)
+        return found
+
+
+def _evidence(data: np.ndarray, offsets: np.ndarray, ratios: _Ratios) -> tuple[np.ndarray, np.ndarray]:
     """Per text the sum of its expressions' ratios above the unknown one, and their number."""
-    expressions, ratios = part
     codes, ends = byte_runs(data, offsets, GRAM)
-    codes = codes.astype(np.int64)
-    at = np.searchsorted(expressions, codes)
-    found = np.where(expressions[np.minimum(at, len(expressions) - 1)] == codes, ratios[np.minimum(at, len(ratios) - 1)], 0) if len(ratios) else 0 * codes
-    return np.diff(np.concatenate([[0.0], np.cumsum(found, dtype=float)])[ends]), np.diff(ends)
+    return np.diff(np.concatenate([[0.0], np.cumsum(ratios.of(codes.astype(np.int64)), dtype=float)])[ends]), np.diff(ends)
 
 
 def _features(total: np.ndarray, n: np.ndarray, unknown: float) -> np.ndarray:
@@ -122,8 +142,9 @@ def _with_evidence(texts: DataFrame, parts: list, finish=None, schema=None) -> D
         shared, last = context.broadcast(part), finish if i == len(parts) - 1 else None
 
         def run(batches, shared=shared, last=last):
+            ratios = _Ratios(*shared.value)
             for rows, data, offsets in text_chunks(batches, "_text"):
-                total, n = _evidence(data, offsets, shared.value)
+                total, n = _evidence(data, offsets, ratios)
                 total += rows.column(0).to_numpy()
                 yield last(rows, total, n) if last else rows.set_column(0, "_evidence", pa.array(total))
         texts = texts.mapInArrow(run, schema if last else texts.schema)

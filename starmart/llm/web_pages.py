@@ -6,8 +6,9 @@ the host; the sum of page hashes times occurrences identifies the vector, so it
 gathered map-side however many pages a host has. Tokens with equal vectors form a class. Classes
 whose tokens occur once on most pages are the template: nested by their paths, its
 elements enclose the slots that each page fills, and its text blocks are boilerplate.
-The main slot is the innermost template element that holds most of the text. An
-`<article>` or `<main>` element says so itself and comes first.
+The main slot is the innermost template element that holds most of the text. Only pages
+without that slot, or of hosts with too few different pages for a template, are taken at
+their word if they have an `<article>` or `<main>` element.
 """
 
 from __future__ import annotations
@@ -163,8 +164,7 @@ def main_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
 
     Blocks are joined by two line feeds in page order, and nothing of the main slot is cut.
     Menus, headers, footers, side bars, notices, adverts, forms and comments are left
-    out; without an element that marks the main text, so are text blocks of the host's
-    template. A column `text` of the pages is replaced. A null or empty page, or one
+    out, and so are text blocks of the host's template. A column `text` of the pages is replaced. A null or empty page, or one
     without readable text, gives an empty text. Pages without a URL share one template.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"://([^/?#]*)", 1)), F.lit(""))
@@ -176,12 +176,10 @@ def main_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
 
     def extract(page, main, boilerplate):
         blocks, _ = text_blocks(page)
-        named = [text for path, text in blocks if _is_main(path)]
-        if named:
-            return "\n\n".join(named)
         slot = [text for path, text in blocks if main and f"{path}/".startswith(f"{main}/")]
+        slot = slot or [text for path, text in blocks if _is_main(path)] or [text for _, text in blocks]
         same = set(boilerplate or ())
-        return "\n\n".join(t for t in slot or (t for _, t in blocks) if not same or xxhash.xxh64_hexdigest(t) not in same)
+        return "\n\n".join(t for t in slot if not same or xxhash.xxh64_hexdigest(t) not in same)
 
     def run(batches):
         for batch in batches:

@@ -162,6 +162,14 @@ def test_pages_without_an_article_use_the_template(spark):
     assert [r.text for r in rows] == [f"Title {i} & more\n\nFirst line {i} bold\n\nSecond {i}" for i in range(6)] + ["", "", "a\n\nb c"]
 
 
+def test_the_template_decides_where_pages_have_an_article_too(spark):
+    page = "<html><body><article><div id=promo><p>More like this</div><div id=story><p>First {0}<p>Second {0}</div><p>All rights</article></body></html>"
+    pages = [(i, f"http://many.org/{i}", page.format(i)) for i in range(6)] + [(6, "http://few.org/6", page.format(6))]
+    rows = main_texts(spark.createDataFrame(pages, "page_id int, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in rows[:6]] == [f"First {i}\n\nSecond {i}" for i in range(6)]
+    assert rows[6].text == "First 6\n\nSecond 6\n\nAll rights"  # one page shows no template
+
+
 def test_repeated_pages_keep_their_text(spark):
     copy = "<html><head><!-- {0} --></head><body><div id=story><h1>Title</h1><p>First<p>Second</div></body></html>"
     pages = [(i, f"http://copies.org/{i}", copy.format(i)) for i in range(6)]
