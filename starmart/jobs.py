@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from starmart.operators.checks import mart_violations
 from starmart.operators.ids import assign_ids
-from starmart.plans import analytics, approximate, audits, export, history, identity, lineage, models
+from starmart.plans import analytics, approximate, audits, export, history, identity, lineage, models, recommendations
 from starmart.plans.refresh import read_log, read_mart, refresh_mart, setup_mart
 from starmart.plans.report import customer_report as build_customer_report
 from starmart.plans.report import latest_month, report_rows, to_mart_types
@@ -384,6 +384,7 @@ approx_distinct_customers_per_month = _report(approximate.approx_distinct_custom
 approx_median_completion_days = _report(approximate.approx_median_completion_days)
 approx_price_deciles = _report(approximate.approx_price_deciles)
 approx_top_craftsmen = _report(approximate.approx_top_craftsmen)
+related_craftsmen = _report(recommendations.related_craftsmen)
 completion_days_model = _report(models.completion_days_model)
 order_cancellation_model = _report(models.order_cancellation_model)
 
