@@ -59,16 +59,20 @@ class ToxicityModel:
 def expression_counts(texts: DataFrame) -> DataFrame:
     """(expression, toxic, ordinary, places): counts in texts of either label, and the different bytes that precede it in all texts."""
     def run(batches):
-        for rows, data, offsets in text_chunks(batches, limit=4 << 20):
-            label = rows.column(1).fill_null(-1).to_numpy()
+        for rows, data, offsets in text_chunks(batches, limit=3 << 19):
+            label = rows.column(1).fill_null(-1).to_numpy().astype(np.int8)
             # Each expression with the byte before it; the first of a text has none.
             inner, ends = byte_runs(data, offsets, GRAM + 1)
             first, first_ends = byte_runs(data, offsets, GRAM)
             some = np.diff(first_ends) > 0
             code = np.concatenate([inner, first[first_ends[:-1][some]]])
             owner = np.concatenate([np.repeat(label, np.diff(ends)), label[some]])
-            kinds, which = np.unique(code, return_inverse=True)
-            toxic, ordinary = (np.bincount(which[owner == y], minlength=len(kinds)) for y in (1, 0))
+            del inner, first
+            order = np.argsort(code)
+            code, owner = code[order], owner[order]
+            starts = np.flatnonzero(np.append(True, code[1:] != code[:-1])[:len(code)])
+            kinds = code[starts]
+            toxic, ordinary = (np.add.reduceat(owner == y, starts, dtype=np.int64) if len(starts) else starts for y in (1, 0))
             for part in np.array_split(np.arange(len(kinds)), len(kinds) // 100_000 + 1):
                 yield pa.RecordBatch.from_arrays([pa.array(kinds[part].astype(np.int64)), pa.array(toxic[part]), pa.array(ordinary[part])],
                                                  ["code", "toxic", "ordinary"])
