@@ -217,7 +217,8 @@ def customer_report_latest(spark, sf_dir) -> DataFrame:
 def mart_constraint_violations(spark, sf_dir) -> DataFrame:
     """Constraint violations of the report rows before they are written (none expected)."""
     # Before the cast to the mart's types, in which an overflow could not be told any more.
-    return mart_violations(report_rows(shared_load(spark, sf_dir).warehouse))
+    rows = report_rows(shared_load(spark, sf_dir).warehouse)
+    return mart_violations(assign_ids(rows, ("report_period", "customer_id"), "id"))
 
 
 def mart_full_build(spark, sf_dir) -> DataFrame:
