@@ -71,6 +71,18 @@ def platform_revenue_by_month(w: Warehouse) -> DataFrame:
                     "orders", "customers", "craftsmen")
 
 
+def reported_orders_by_month(w: Warehouse, mart: DataFrame) -> DataFrame:
+    """Per month, all orders and their gross value, beside the orders that the customer mart reports.
+
+    The difference, `erased_orders`, are those of customers erased on request.
+    """
+    all_orders = priced_orders(w).groupBy("report_period").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("product_price").cast("decimal(25,2)").alias("gross"))
+    reported = mart.groupBy("report_period").agg(F.sum("count_order").alias("_reported"))
+    both = all_orders.join(reported, "report_period", "left").withColumn("report_orders", F.coalesce("_reported", F.lit(0).cast("long")))
+    return both.select("report_period", "orders", "gross", "report_orders", (F.col("orders") - F.col("report_orders")).alias("erased_orders"))
+
+
 def status_funnel_by_month(w: Warehouse) -> DataFrame:
     """Orders per month and status value as stored, with the share of the month."""
     g = dated_orders(w.f_order).groupBy("report_period", "order_status").agg(F.count(F.lit(1)).alias("orders"))

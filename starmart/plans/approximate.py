@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import days_to_complete, month_label
 from starmart.plans.report import priced_orders
 from starmart.plans.warehouse import Warehouse
+from starmart.session import checkpoint_root
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -61,9 +62,10 @@ def approx_top_craftsmen(w: Warehouse, share: float = 0.01) -> DataFrame:
     craftsman and partition, not one per order; the counts reported are exact,
     which is within any approximation bound.
     """
-    f = w.f_order
-    total = f.count()
-    counts = f.groupBy("craftsman_id").agg(F.count(F.lit(1)).alias("approx_orders"))
+    checkpoint_root(w.f_order.sparkSession)
+    # The fact is read once; the total comes from the counts, one row per craftsman.
+    counts = w.f_order.groupBy("craftsman_id").agg(F.count(F.lit(1)).alias("approx_orders")).checkpoint(eager=True)
+    total = counts.agg(F.coalesce(F.sum("approx_orders"), F.lit(0))).first()[0]
     heavy = counts.where(F.col("approx_orders") >= F.lit(share * total))
     names = w.d_craftsman.select("craftsman_id", "craftsman_name", "craftsman_email")
     return heavy.join(names, "craftsman_id").select("craftsman_name", "craftsman_email", "approx_orders")

@@ -21,6 +21,7 @@ from starmart.functions.columns import (
     status_counts,
 )
 from starmart.operators.ids import assign_ids
+from starmart.plans.erasure import is_erased
 from starmart.plans.warehouse import Warehouse
 from starmart.schemas import MART_COLS, MART_SCHEMA
 
@@ -90,11 +91,12 @@ def report_rows(w: Warehouse, fact: DataFrame | None = None, top_fact: DataFrame
 
     `top_fact` chooses which orders the favourite craftsman is counted over; by
     default the same orders as the metrics, i.e. the customers' whole history.
+    Customers erased on request have no rows.
     """
     f = fact if fact is not None else w.f_order
     metrics = monthly_metrics(priced_orders(w, f))
     top = top_craftsman(top_fact if top_fact is not None else f, w.d_craftsman)
-    people = w.d_customer.select("customer_id", "customer_name", "customer_address",
+    people = w.d_customer.where(~is_erased()).select("customer_id", "customer_name", "customer_address",
                                  "customer_birthday", "customer_email")
     rows = metrics.join(top, "customer_id", "left").join(people, "customer_id", "inner")
     return rows.select(*[c for c in MART_COLS if c != "id"])

@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import days_to_complete, month_label, stamp_text
 from starmart.operators.upsert import TOUCH_CHANGED, upsert
 from starmart.plans.changes import TOUCHED, TOUCHED_SCHEMA, changes_table, write_changes, write_touched
+from starmart.plans.erasure import without_erased
 from starmart.schemas import (
     CONFORMED_COLS, CONFORMED_SCHEMA, FACT_ATTRS, FACT_BUSINESS_KEY, FACT_KEY,
     FACT_SCHEMA, MEMBERS, REJECT_SCHEMA, REQUIRED_FOR_FACT, MemberSpec, dimension_schema,
 )
-from starmart.sources.feeds import Feeds, consolidate
+from starmart.sources.feeds import Feeds, conformed_rows
 from starmart.sources.store import Manifest, TableStore
 
 STAGED = "staged_orders"
@@ -210,7 +211,7 @@ class WarehouseLoad:
         self.current = open_warehouse(self.store, self.base)
 
     def stage(self) -> DataFrame:
-        path = self.store.write(STAGED, consolidate(self.feeds))
+        path = self.store.write(STAGED, without_erased(conformed_rows(self.feeds), self.store, self.base).distinct())
         self.written[STAGED] = path
         self.staged = self.spark.read.schema(CONFORMED_SCHEMA).parquet(path)
         if self.on_conflict == ERROR:

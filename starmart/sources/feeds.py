@@ -124,17 +124,22 @@ def conformed_by_feed(feeds: Feeds) -> DataFrame:
     return out
 
 
+def conformed_rows(feeds: Feeds) -> DataFrame:
+    """Union of the four conformed feeds, repeats kept."""
+    parts = [CONFORMERS[name](feeds) for name in FEED_NAMES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def consolidate(feeds: Feeds) -> DataFrame:
     """Union of the four conformed feeds, one row per distinct 19-column row.
 
     The distinct aggregates map-side first, so repeated copies of a row collapse
     before the shuffle, however many there are.
     """
-    parts = [CONFORMERS[name](feeds) for name in FEED_NAMES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    return conformed_rows(feeds).distinct()
 
 
 def orders_before(feeds: Feeds, cutoff) -> Feeds:

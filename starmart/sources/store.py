@@ -22,6 +22,9 @@ from pyspark.sql import types as T
 
 MANIFESTS = "_manifests"
 
+#: Version folders that this process has written; it removes no others.
+_written_here: set[str] = set()
+
 
 def _hadoop(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -77,6 +80,26 @@ class Manifest:
     seq: int
     tables: dict = field(default_factory=dict)
     meta: dict = field(default_factory=dict)
+    replaced: dict = field(default_factory=dict)    # folders of earlier states that were rewritten: their successors
+
+
+def as_list(paths) -> list[str]:
+    """A table's folders: manifests name one folder, or a list of parts."""
+    return paths if isinstance(paths, list) else [paths]
+
+
+def successors(tables: dict, replaced: dict) -> dict:
+    """The tables with replaced folders exchanged for those that took their place."""
+    def now(paths):
+        if isinstance(paths, list):
+            return [p for p in (replaced.get(p, p) for p in paths) if p]
+        return replaced.get(paths, paths)
+    return {name: now(paths) for name, paths in tables.items()} if replaced else dict(tables)
+
+
+def folder_of_version(root: str, path: str) -> str:
+    """The folder that one write made, for a path to it or to a part below it."""
+    return "/".join([root, *path.removeprefix(f"{root}/").split("/")[:2]])
 
 
 class TableStore:
@@ -91,15 +114,17 @@ class TableStore:
         names = [n for n in _list(self.spark, f"{self.root}/{MANIFESTS}") if n.endswith(".json")]
         if not names:
             return Manifest(seq=0)
-        doc = json.loads(_read_text(self.spark, f"{self.root}/{MANIFESTS}/{names[-1]}"))
-        return Manifest(seq=doc["seq"], tables=doc["tables"], meta=doc.get("meta", {}))
+        return self._manifest(names[-1])
+
+    def _manifest(self, name: str) -> Manifest:
+        doc = json.loads(_read_text(self.spark, f"{self.root}/{MANIFESTS}/{name}"))
+        return Manifest(doc["seq"], doc["tables"], doc.get("meta", {}), doc.get("replaced", {}))
 
     def history(self) -> list[Manifest]:
-        out = []
-        for n in _list(self.spark, f"{self.root}/{MANIFESTS}"):
-            if n.endswith(".json"):
-                doc = json.loads(_read_text(self.spark, f"{self.root}/{MANIFESTS}/{n}"))
-                out.append(Manifest(seq=doc["seq"], tables=doc["tables"], meta=doc.get("meta", {})))
+        """All committed states, oldest first, with the folders that hold their rows today."""
+        out = [self._manifest(n) for n in _list(self.spark, f"{self.root}/{MANIFESTS}") if n.endswith(".json")]
+        for m in out:
+            m.tables = successors(m.tables, out[-1].replaced)
         return out
 
     def find(self, key: str, value) -> Manifest:
@@ -122,8 +147,7 @@ class TableStore:
         path = m.tables.get(name)
         if not path:
             return self.spark.createDataFrame([], schema)
-        paths = path if isinstance(path, list) else [path]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*as_list(path))
 
     def unfinished(self) -> dict[str, list[str]]:
         """Folders that runs wrote after the last commit without committing, per table.
@@ -132,7 +156,7 @@ class TableStore:
         """
         last = {}
         for table, paths in self.manifest().tables.items():
-            for path in paths if isinstance(paths, list) else [paths]:
+            for path in as_list(paths):
                 version = path.removeprefix(f"{self.root}/{table}/").partition("/")[0]
                 last[table] = max(version, last.get(table, ""))
         out = {}
@@ -145,10 +169,18 @@ class TableStore:
                 out[table] = stray
         return out
 
+    def unnamed(self) -> list[str]:
+        """Version folders that no committed state names: left by runs that failed, or still being written."""
+        named = {folder_of_version(self.root, p) for m in self.history() for t in m.tables.values() for p in as_list(t)}
+        found = [f"{self.root}/{table}/{v}" for table in _list(self.spark, self.root) if not table.startswith("_")
+                 for v in _list(self.spark, f"{self.root}/{table}")]
+        return [path for path in found if path not in named]
+
     # -- writing -----------------------------------------------------------------
     def write(self, name: str, df: DataFrame, partition_by: tuple = ()) -> str:
         """Write a new, not yet visible version of a table and return its folder."""
         path = f"{self.root}/{name}/v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        _written_here.add(path)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -158,21 +190,34 @@ class TableStore:
     def appended(self, name: str, path: str, manifest: Manifest | None = None) -> list:
         """The parts of an append-only table after adding the part at `path`."""
         m = manifest or self.manifest()
-        old = m.tables.get(name) or []
-        return (old if isinstance(old, list) else [old]) + [path]
-
-    def commit(self, tables: dict[str, str], meta: dict | None = None, base: Manifest | None = None) -> Manifest:
+        return as_list(m.tables.get(name) or []) + [path]
+
+    def remove(self, paths: list[str]) -> list[str]:
+        """Remove folders that this process has written; returns the others, which it leaves alone."""
+        kept = []
+        for path in paths:
+            if folder_of_version(self.root, path) in _written_here:
+                _, fs, p = _hadoop(self.spark, path)
+                fs.delete(p, True)
+            else:
+                kept.append(path)
+        return kept
+
+    def commit(self, tables: dict[str, str], meta: dict | None = None, base: Manifest | None = None,
+               replaced: dict | None = None) -> Manifest:
         """Make the given table versions current, all at once.
 
+        `replaced` maps folders to those that take their place in every committed state, or to None if no row is left.
+
         `base` is the manifest the run read; committing fails if another run
         committed after it, instead of silently dropping that run's changes.
         """
         current = self.manifest()
         if base is not None and current.seq != base.seq:
             raise StoreChanged("the store changed while this run was working; rerun it")
-        merged = dict(current.tables)
-        merged.update(tables)
-        m = Manifest(seq=current.seq + 1, tables=merged, meta=meta or {})
-        doc = json.dumps({"seq": m.seq, "tables": m.tables, "meta": m.meta}, sort_keys=True)
+        new = replaced or {}
+        moved = {old: new.get(path, path) for old, path in current.replaced.items()} | new
+        m = Manifest(current.seq + 1, successors(current.tables, new) | tables, meta or {}, moved)
+        doc = json.dumps({"seq": m.seq, "tables": m.tables, "meta": m.meta, "replaced": m.replaced}, sort_keys=True)
         _write_text(self.spark, f"{self.root}/{MANIFESTS}/{m.seq:09d}.json", doc)
         return m
