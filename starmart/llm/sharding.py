@@ -61,7 +61,7 @@ def balanced_shards(documents: DataFrame, shards: int = 40, id_col: str = "doc_i
     total = groups.agg(*[F.sum(m).alias(m) for m in measures]).first()
     share = F.greatest(*[F.col(m) / F.lit(float(total[m] or 1)) for m in measures])
     large = stored(groups.withColumn("share", share).where(F.col("share") > 1 / BUNDLES)
-                         .select("text_key", F.greatest(F.lit(1), F.ceil(F.col("share") * shards)).alias("pieces")), "large-groups")
+                         .select("text_key", F.when(F.col("share") * shards > 1, shards).otherwise(1).alias("pieces")), "large-groups")
     # Large groups go by their key and piece, all others by their bundle.
     rows = (rows.join(F.broadcast(large), "text_key", "left")
                 .withColumn("item", F.when(F.col("pieces").isNull(), F.pmod("text_key", F.lit(BUNDLES))).otherwise(F.col("text_key")))

@@ -128,6 +128,13 @@ def test_shards_are_equal_and_numbered(documents):
     assert balanced_shards(documents([]).limit(0)).count() == 0
 
 
+def test_many_empty_texts_are_spread_over_all_shards(documents):
+    texts = ["word " * (20 + i % 50) + str(i) for i in range(8000)] + [""] * 4000
+    shards = balanced_shards(documents(texts), shards=8).groupBy("shard").agg({"size": "sum", "slot": "count"}).toPandas()
+    assert shards["count(slot)"].max() <= 1.1 * shards["count(slot)"].min()
+    assert shards["sum(size)"].max() <= 1.01 * shards["sum(size)"].min()
+
+
 def test_fingerprints_follow_common_passages(documents, odd_texts):
     long = " ".join(odd_texts[:20])
     texts = [long, long, long[:len(long) // 2] + " ".join(odd_texts[20:30]), "", None, "été"]
