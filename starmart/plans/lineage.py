@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import digest
 from starmart.plans.warehouse import Warehouse, accepted, order_details
 from starmart.schemas import FACT_ATTRS, FACT_BUSINESS_KEY, FEED_ORDER_TABLES
 from starmart.sources.feeds import Feeds, conformed_by_feed
@@ -23,10 +24,12 @@ def order_crosswalk(feeds: Feeds, w: Warehouse) -> DataFrame:
 
     `shown` is true if the fact row has the completion date and status of the source order.
     """
+    # Names and descriptions are compared by digest, so the join does not move them.
+    key = digest(*FACT_BUSINESS_KEY).alias("_key")
     rows = (accepted(conformed_by_feed(feeds)).withColumnRenamed("order_id", "source_order_id")
-            .select(*ORDER, *FACT_BUSINESS_KEY, F.struct(*FACT_ATTRS).alias("_state")).distinct())
-    fact = order_details(w).select("order_id", *FACT_BUSINESS_KEY, F.struct(*FACT_ATTRS).alias("_kept"))
-    return (rows.join(fact, list(FACT_BUSINESS_KEY)).groupBy(*ORDER, "order_id")
+            .select(*ORDER, key, F.struct(*FACT_ATTRS).alias("_state")).distinct())
+    fact = order_details(w).select("order_id", key, F.struct(*FACT_ATTRS).alias("_kept"))
+    return (rows.join(fact, "_key").groupBy(*ORDER, "order_id")
             .agg(F.max(F.col("_state").eqNullSafe(F.col("_kept"))).alias("shown")))
 
 
