@@ -6,8 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedrows import build_feeds, order
-from starmart.plans.warehouse import load_warehouse, order_details
-from starmart.schemas import CONFORMED_COLS
+from starmart.functions.columns import digest
+from starmart.operators.upsert import upsert
+from starmart.plans.warehouse import (
+    WarehouseLoad, accepted, fact_digest, fact_groups, load_warehouse, lookup_member_ids, order_details,
+)
+from starmart.schemas import CONFORMED_COLS, FACT_KEY, MEMBERS
 from starmart.sources.feeds import conformed_rows, consolidate
 from starmart.sources.store import TableStore
 
@@ -54,3 +58,39 @@ def test_consolidated_rows_are_the_distinct_conformed_ones(spark):
     got, want = consolidate(some), conformed_rows(some).distinct()
     assert got.columns == list(CONFORMED_COLS)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def exchanges(df, capsys) -> int:
+    df.explain("formatted")
+    return len(re.findall(r"\) Exchange\n", capsys.readouterr().out))
+
+
+def test_fact_keys_are_grouped_where_the_customer_join_left_them(spark, work, joins_by_shuffle, capsys, monkeypatch):
+    monkeypatch.setattr("starmart.session.BROADCAST_BYTES", 0)
+    w = load_warehouse(spark, feeds(spark), TableStore(spark, f"{work}/dwh"), "2024-03-01 00:00:00")
+    rows = lookup_member_ids(accepted(consolidate(feeds(spark))), {spec.table: w.dim(spec) for spec in MEMBERS})
+    groups = fact_groups(rows)
+    assert exchanges(groups, capsys) == exchanges(rows, capsys)
+    assert groups.columns == [*FACT_KEY, "_best", "_n"] and groups.count() == 3
+
+
+def test_staged_rows_give_keys_without_their_descriptions(spark, work, capsys):
+    run = WarehouseLoad(spark, feeds(spark), TableStore(spark, f"{work}/dwh"), "2024-03-01 00:00:00")
+    rows = accepted(run.stage())
+    keys = rows.select("order_id", fact_digest(rows).alias("key"))
+    keys.explain("formatted")
+    assert "product_description#" not in capsys.readouterr().out
+    read = run.staged.select(*CONFORMED_COLS)
+    assert keys.exceptAll(read.select("order_id", fact_digest(read))).count() == 0
+
+
+@pytest.mark.parametrize("missing", [None, "a"])
+def test_upsert_by_digest_matches_the_same_rows(spark, missing):
+    """Keys with a missing part match nothing, as in joins on the key itself."""
+    columns = "id long, name string, email string, address string"
+    old = spark.createDataFrame([(1, "a", "x", "old"), (2, "b", "x", "same"), (3, missing, None, "old")], columns)
+    new = spark.createDataFrame([("a", "x", "new"), ("b", "x", "same"), (missing, None, "new"), ("ax", "", "new")],
+                                "name string, email string, address string")
+    by_key, by_digest = (upsert(old, new, ("name", "email"), ("address",), "id", "2024-03-01", stamp_col=None, match_by=m)
+                         for m in (None, digest("name", "email")))
+    assert by_digest.count() == 5 and by_key.exceptAll(by_digest).count() == 0
