@@ -94,3 +94,14 @@ def test_upsert_by_digest_matches_the_same_rows(spark, missing):
     by_key, by_digest = (upsert(old, new, ("name", "email"), ("address",), "id", "2024-03-01", stamp_col=None, match_by=m)
                          for m in (None, digest("name", "email")))
     assert by_digest.count() == 5 and by_key.exceptAll(by_digest).count() == 0
+
+
+def test_customers_are_joined_before_rows_carry_other_names(spark, work, joins_by_shuffle, capsys):
+    w = load_warehouse(spark, feeds(spark), TableStore(spark, f"{work}/dwh"), "2024-03-01 00:00:00")
+    details = order_details(w, w.f_order.withColumn("is_late", F.lit(False)), keep=("is_late",))
+    details.explain("formatted")
+    plan = capsys.readouterr().out
+    to_customers = [cols for cols, by in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((\w+)#", plan)
+                    if by == "customer_id" and "order_status#" in cols]
+    assert len(to_customers) == 1 and "craftsman_name#" not in to_customers[0]
+    assert details.where("NOT is_late").count() == 3
