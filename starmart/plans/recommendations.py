@@ -37,9 +37,10 @@ def related_craftsmen(w: Warehouse, top: int = 10, wide: int = WIDE) -> DataFram
         F.count(F.lit(1)).alias("customers"), F.array_sort(F.collect_list(F.when(F.col("is_wide"), F.col("customer_id")))).alias("wide"))
         .join(names, "craftsman_id"), "craftsmen")
 
+    # Two craftsmen are as close one way as the other, so each pair is counted and compared once, the smaller id first.
     narrow = pairs.where("NOT is_wide").select("craftsman_id", "customer_id")
-    shared = (narrow.join(narrow.withColumnRenamed("craftsman_id", "related_id"), "customer_id").where("craftsman_id <> related_id")
-                    .groupBy("craftsman_id", "related_id").agg(F.count(F.lit(1)).alias("narrow")))
+    shared = (narrow.join(narrow.withColumnRenamed("craftsman_id", "related_id"), "customer_id").where("craftsman_id < related_id")
+                    .select("craftsman_id", "related_id", F.lit(1).alias("narrow")))
 
     # One craftsman of the first top + 1 may be the one that looks for partners.
     closest = ["customers", "name", "email"]
@@ -49,14 +50,19 @@ def related_craftsmen(w: Warehouse, top: int = 10, wide: int = WIDE) -> DataFram
     common = (one.join(one.withColumnRenamed("wide", "other"), "customer_id").groupBy("wide", "other").agg(F.count(F.lit(1)).alias("common")))
     near = _first(common.join(partners.withColumnRenamed("wide", "other"), "other"), ["wide", "common"], closest, top + 1)
     by_wide = (craftsmen.select("craftsman_id", "wide").join(near.select("wide", F.col("craftsman_id").alias("related_id")), "wide")
-                        .where("craftsman_id <> related_id").select("craftsman_id", "related_id", F.lit(0).cast("long").alias("narrow")))
+                        .where("craftsman_id <> related_id")
+                        .select(F.least("craftsman_id", "related_id").alias("craftsman_id"),
+                                F.greatest("craftsman_id", "related_id").alias("related_id"), F.lit(0).alias("narrow")))
 
-    found = shared.unionByName(by_wide).groupBy("craftsman_id", "related_id").agg(F.max("narrow").alias("narrow"))
+    found = shared.unionByName(by_wide).groupBy("craftsman_id", "related_id").agg(F.sum("narrow").alias("narrow"))
     this, other = (craftsmen.select(*[F.col(c).alias(f"{side}_{c}") for c in craftsmen.columns]) for side in ("this", "other"))
     both = (found.join(this, F.col("craftsman_id") == F.col("this_craftsman_id")).join(other, F.col("related_id") == F.col("other_craftsman_id"))
                  .withColumn("common_customers", F.col("narrow") + F.size(F.array_intersect("this_wide", "other_wide")))
                  .withColumn("similarity", F.col("common_customers") / (F.col("this_customers") + F.col("other_customers") - F.col("common_customers"))))
-    order = [F.desc("similarity"), F.desc("common_customers"), "other_name", "other_email"]
-    return _first(both, ["craftsman_id"], order, top).select(
-        F.col("this_name").alias("craftsman_name"), F.col("this_email").alias("craftsman_email"), F.col("rank").cast("int").alias("rank"),
-        F.col("other_name").alias("related_name"), F.col("other_email").alias("related_email"), "common_customers", "similarity")
+    ways = [F.struct(F.col(f"{a}_craftsman_id").alias("craftsman_id"), F.col(f"{b}_name").alias("related_name"),
+                     F.col(f"{b}_email").alias("related_email")) for a, b in (("this", "other"), ("other", "this"))]
+    related = both.select(F.inline(F.array(*ways)), "common_customers", "similarity")
+    order = [F.desc("similarity"), F.desc("common_customers"), "related_name", "related_email"]
+    return _first(related, ["craftsman_id"], order, top).join(names, "craftsman_id").select(
+        F.col("name").alias("craftsman_name"), F.col("email").alias("craftsman_email"), F.col("rank").cast("int").alias("rank"),
+        "related_name", "related_email", "common_customers", "similarity")

@@ -1,6 +1,7 @@
 """Related craftsmen against a comparison of all pairs, with and without customers of many craftsmen."""
 
 import random
+import re
 
 import pytest
 
@@ -25,3 +26,14 @@ def test_related_craftsmen_equal_a_comparison_of_all_pairs(spark, wide):
     found = related_craftsmen(Warehouse(members, None, None, fact), wide=wide)
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     assert related_craftsmen(Warehouse(members, None, None, fact.limit(0))).count() == 0
+
+
+def test_a_pair_of_craftsmen_is_dealt_and_compared_once(spark, capsys):
+    fact = spark.createDataFrame([(1, 1), (2, 1), (3, 1)], "craftsman_id long, customer_id long")
+    members = spark.createDataFrame([(m, "a", f"{m}@example.com") for m in (1, 2, 3)], "craftsman_id long, craftsman_name string, craftsman_email string")
+    found = related_craftsmen(Warehouse(members, None, None, fact))
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"Arguments: hashpartitioning\(craftsman_id#\w+, related_id#", plan)) == 1
+    assert re.search(r"craftsman_id#\w+ < craftsman_id#|craftsman_id#\w+ < related_id#", plan)
+    assert found.count() == 6
