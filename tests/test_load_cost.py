@@ -105,3 +105,17 @@ def test_customers_are_joined_before_rows_carry_other_names(spark, work, joins_b
                     if by == "customer_id" and "order_status#" in cols]
     assert len(to_customers) == 1 and "craftsman_name#" not in to_customers[0]
     assert details.where("NOT is_late").count() == 3
+
+
+@pytest.mark.parametrize("last_id", [None, 7])
+def test_upsert_shuffles_long_rows_once(spark, joins_by_shuffle, capsys, last_id):
+    columns = "id long, name string, month string, address string"
+    old = spark.createDataFrame([(1, "a", "01", "old"), (2, "b", "01", None), (3, "c", "01", "kept")], columns)
+    new = spark.createDataFrame([("a", "01", "new"), ("b", "01", None), ("d", "02", "x"), ("e", "01", None)],
+                                "name string, month string, address string")
+    plain, long = (upsert(old, new, ("name", "month"), ("address",), "id", "2024-03-01", id_order=("month", "name"),
+                          stamp_col=None, last_id=last_id, long_rows=flag) for flag in (False, True))
+    long.explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert sum("_s_address#" in cols for cols in moved) == 1 and sum("_t_address#" in cols for cols in moved) == 1
+    assert long.count() == 5 and plain.exceptAll(long).count() == 0
