@@ -1,7 +1,7 @@
 """Whole texts as arrays: words, word shingles and their 64-bit hashes, many documents at a time.
 
 Python tasks receive Arrow batches. `text_chunks` cuts them into runs of whole
-documents of a few megabytes, so memory follows the chunk and never the partition;
+documents of a megabyte, so memory follows the chunk and never the partition;
 only a single document larger than that makes a chunk of its own size. Texts stay
 UTF-8 bytes throughout: every word rule used here separates at ASCII characters, so
 byte tables decide it. A null text counts as an empty one.
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _U = np.uint64
 _RNG = np.random.default_rng(20)
@@ -146,7 +146,7 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
 
 
 def _folded() -> np.ndarray:
-    table = np.where(ALNUM, np.arange(256), 32).astype(np.uint64)
+    table = np.where(ALNUM, np.arange(256), 32).astype(np.uint8)
     table[65:91] += 32
     return table
 
@@ -160,16 +160,27 @@ def byte_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     A-Z are lower-cased, all that is no letter, digit or character beyond ASCII is a
     blank. Runs don't cross documents, so shorter texts have none.
     """
-    folded = _FOLDED[data]
     n = max(0, len(data) - length + 1)
-    code = np.zeros(n, np.uint64)
-    for i in range(length):
-        code = (code << _U(8)) | folded[i:i + n]
+    code = _codes(data, np.s_[:n], length)
     inside = np.ones(n, bool)
     across = (offsets[1:-1, None] - np.arange(1, length)).ravel()
     inside[across[(across >= 0) & (across < n)]] = False
-    ends = np.concatenate([[0], np.cumsum(inside)])[np.minimum(offsets, n)]
-    return code[inside], ends
+    return code[inside], np.concatenate([[0], np.cumsum(np.maximum(np.diff(offsets) - length + 1, 0))])
+
+
+def first_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first of `byte_runs` of each document that has any, and which documents these are."""
+    some = np.diff(offsets) >= length
+    return _codes(data, offsets[:-1][some], length), some
+
+
+def _codes(data: np.ndarray, starts: slice | np.ndarray, length: int) -> np.ndarray:
+    """The runs of `length` bytes that begin at `starts`, as numbers."""
+    code = _FOLDED[data[starts]].astype(np.uint64)
+    for i in range(1, length):
+        code <<= _U(8)
+        code |= _FOLDED[data[i:][starts]]
+    return code
 
 
 def byte_grams(data: np.ndarray, offsets: np.ndarray, length: int, slots: int) -> tuple[np.ndarray, np.ndarray]:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.text import byte_runs, text_chunks
+from starmart.llm.text import byte_runs, first_runs, text_chunks
 from starmart.session import broadcast_if_small, stored
 
 GRAM = 6
@@ -42,6 +42,9 @@ TOXIC_SHARE = 0.003
 #: Expressions in one broadcast, of twelve bytes each.
 PART = 2 << 20
 
+#: Texts are taken in chunks of this size. Arrays over a chunk's expressions have eight bytes for each of its own.
+CHUNK_BYTES = 1 << 19
+
 #: One labelled text in this many is left out of the counts and calibrates the score, up to CALIBRATION of them.
 LEFT_OUT = 5
 CALIBRATION = 50_000
@@ -59,17 +62,15 @@ class ToxicityModel:
 def expression_counts(texts: DataFrame) -> DataFrame:
     """(expression, toxic, ordinary, places): counts in texts of either label, and the different bytes that precede it in all texts."""
     def run(batches):
-        for rows, data, offsets in text_chunks(batches, limit=3 << 19):
-            label = rows.column(1).fill_null(-1).to_numpy().astype(np.int8)
-            # Each expression with the byte before it; the first of a text has none.
-            inner, ends = byte_runs(data, offsets, GRAM + 1)
-            first, first_ends = byte_runs(data, offsets, GRAM)
-            some = np.diff(first_ends) > 0
-            code = np.concatenate([inner, first[first_ends[:-1][some]]])
-            owner = np.concatenate([np.repeat(label, np.diff(ends)), label[some]])
-            del inner, first
-            order = np.argsort(code)
-            code, owner = code[order], owner[order]
+        for rows, data, offsets in text_chunks(batches, limit=CHUNK_BYTES):
+            label = rows.column(1).fill_null(2).to_numpy().astype(np.uint64)
+            # Each expression with the byte before it; the first of a text has none. The text's label takes the last two bits.
+            code, ends = byte_runs(data, offsets, GRAM + 1)
+            first, some = first_runs(data, offsets, GRAM)
+            code = np.concatenate([code << 2 | np.repeat(label, np.diff(ends)), first << 2 | label[some]])
+            code.sort()
+            owner = (code & 3).astype(np.uint8)
+            code >>= 2
             starts = np.flatnonzero(np.append(True, code[1:] != code[:-1])[:len(code)])
             kinds = code[starts]
             toxic, ordinary = (np.add.reduceat(owner == y, starts, dtype=np.int64) if len(starts) else starts for y in (1, 0))
@@ -147,7 +148,7 @@ def _with_evidence(texts: DataFrame, parts: list, finish=None, schema=None) -> D
 
         def run(batches, shared=shared, last=last):
             ratios = _Ratios(*shared.value)
-            for rows, data, offsets in text_chunks(batches, "_text"):
+            for rows, data, offsets in text_chunks(batches, "_text", CHUNK_BYTES):
                 total, n = _evidence(data, offsets, ratios)
                 total += rows.column(0).to_numpy()
                 yield last(rows, total, n) if last else rows.set_column(0, "_evidence", pa.array(total))
@@ -164,7 +165,9 @@ def fit_toxicity(texts: DataFrame) -> ToxicityModel:
     parts = []
     for i in range(n):
         table = ratios.where(F.pmod(F.xxhash64("expression"), F.lit(n)) == i).toArrow().sort_by("expression")
-        parts.append((table["expression"].to_numpy(), (table["ratio"].to_numpy() - unknown).astype(np.float32)))
+        above = (table["ratio"].to_numpy() - unknown).astype(np.float32)
+        # Expressions of unlabelled texts alone tell no more than unknown ones.
+        parts.append((table["expression"].to_numpy()[above != 0], above[above != 0]))
 
     def finish(rows, total, n):
         return pa.RecordBatch.from_arrays([rows.column(2), *map(pa.array, _features(total, n, unknown).T)], ["label", "one", "evidence"])
@@ -180,14 +183,17 @@ def toxicity_scores(documents: DataFrame, model: ToxicityModel, text_col: str =
 
     A text shorter than an expression, null included, gets the score of texts about which nothing is known.
     """
-    others = [c for c in documents.columns if c != "score" and (keep_text or c != text_col)]
+    others = [c for c in documents.columns if c not in ("score", text_col)]
+    kept = [c for c in documents.columns if c in others or keep_text and c == text_col]
+    # The text goes to the tasks once, whether it is kept or not.
+    at = [1 if c == text_col else 2 + others.index(c) for c in kept]
     unknown, weights = model.unknown, model.weights
 
     def finish(rows, total, n):
         score = 1 / (1 + np.exp(-np.clip(_features(total, n, unknown) @ weights, -30, 30)))
-        return pa.RecordBatch.from_arrays([*rows.columns[2:], pa.array(score)], [*others, "score"])
+        return pa.RecordBatch.from_arrays([*(rows.column(i) for i in at), pa.array(score)], [*kept, "score"])
     texts = documents.select(F.lit(0.0).alias("_evidence"), F.col(text_col).alias("_text"), *others)
-    return _with_evidence(texts, model.parts, finish, documents.select(others).schema.add("score", "double"))
+    return _with_evidence(texts, model.parts, finish, documents.select(kept).schema.add("score", "double"))
 
 
 def labelled(documents: DataFrame, labels: DataFrame, label: str = "toxic") -> DataFrame:

@@ -1,6 +1,7 @@
 """Classifiers by held-out accuracy, layouts by their laws, pages and URLs by written-out cases."""
 
 import itertools
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from starmart.llm.languages import detect_languages, fit_languages
 from starmart.llm.packing import bucket_lengths, packed_batches
 from starmart.llm.phrases import likeness, with_fingerprint
 from starmart.llm.sharding import balanced_shards
+from starmart.llm.text import byte_runs
 from starmart.llm.toxicity import expression_counts, fit_toxicity, likelihood_ratios, toxicity_scores
 from starmart.llm.url_rules import Rule, judge_urls
 from starmart.llm.web_pages import main_texts, text_blocks
@@ -75,6 +77,26 @@ def test_a_model_of_many_parts_gives_the_same_scores(documents, odd_texts, monke
     assert [r.score for r in parts] == pytest.approx([r.score for r in whole])
 
 
+def test_runs_of_bytes_take_little_memory_besides_their_own():
+    data, offsets = np.full(1 << 20, 97, np.uint8), np.arange(0, (1 << 20) + 1, 1 << 10)
+    tracemalloc.start()
+    byte_runs(data, offsets, toxicity.GRAM)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * len(data)
+
+
+def test_scored_documents_keep_their_text_in_its_place(documents, odd_texts):
+    train = documents(odd_texts[:40]).withColumn("label", jobs.F.col("doc_id") % 2)
+    given = documents(odd_texts).select("text", "doc_id").withColumn("more", jobs.F.col("doc_id") + 1)
+    scored = toxicity_scores(given, fit_toxicity(train), keep_text=True)
+    assert scored.columns == ["text", "doc_id", "more", "score"]
+    assert sorted(scored.select("doc_id", "text", "more").collect(), key=lambda r: r[0]) == [(i, t, i + 1) for i, t in enumerate(odd_texts)]
+    # Texts are most of what is handed to the tasks, so they go there once.
+    columns = scored._jdf.queryExecution().optimizedPlan().children().head().output().mkString(",")
+    assert "_text" in columns and ",text#" not in columns
+
+
 def test_toxicity_of_held_out_documents(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
     rows = jobs.document_toxicity(spark, f"{data_dir}/sf0.1").where("held_out").join(labels, "doc_id").toPandas()
